@@ -1,0 +1,26 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after counting it: lookups and per-group maxima are
+small in practice, but nothing guarantees it, so an oversized side falls back
+to a shuffle join that Spark's adaptive execution can still re-plan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for a broadcast side: a lookup or per-group summary of up
+# to a million narrow rows stays far below executor memory.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else return it unchanged.
+
+    The side is cached first so the count and the join read it once.
+    """
+    cached = df.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
