@@ -102,3 +102,8 @@ def parse_iso_instant(text: Column | str) -> Column:
 def format_mark(ts: Column | str) -> Column:
     """Timestamp as high-water-mark text ``yyyy-MM-dd HH:mm:ss.SSSSSS``."""
     return F.date_format(_col(ts), MARK_FORMAT)
+
+
+def decode_uri_path(uri: Column | str) -> Column:
+    """Percent-decode a file URI from ``_metadata`` (a literal '+' stays '+')."""
+    return F.url_decode(F.replace(_col(uri), F.lit("+"), F.lit("%2B")))

@@ -327,7 +327,7 @@ def replace_file_rows(target: DataFrame, batch: DataFrame, file_column: str = "r
     is small (one row per file) and is broadcast after a size check.
     """
     files = bounded_broadcast(batch.select(file_column).distinct())
-    kept = target.join(files, file_column, "left_anti")
+    kept = target.join(files, file_column, "left_anti").select(*[f"`{c}`" for c in target.columns])
     padded = sync_columns(batch, target.schema, audit=())
     padded = padded.select(*[F.col(f"`{c}`").cast(target.schema[c].dataType).alias(c) for c in target.columns])
     return kept.unionByName(padded)

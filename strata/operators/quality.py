@@ -149,3 +149,8 @@ def approx_column_profile(df: DataFrame, columns: list[str] | None = None, rsd:
         )
     one_row = df.agg(*aggs)
     return one_row.select(F.explode(F.array(*[F.col(f"s{i}") for i in range(len(aggs))])).alias("s")).select("s.*")
+
+
+def change_status_counts(table: DataFrame, load_date: str = "raw_fileloaddate", status: str = "raw_changestatus") -> DataFrame:
+    """How many rows of a keyed table each load date inserted ('I') or last updated ('U')."""
+    return table.groupBy(load_date, status).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

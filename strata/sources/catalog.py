@@ -40,11 +40,8 @@ def _register(spark: SparkSession, name: str, path: str, schema: T.StructType, p
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS") if _manages_partitions(spark) else None
-
-
-def _manages_partitions(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "hive"
+        # The catalog tracks partitions of the table; register the ones on disk.
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
 
 
 def write_table(

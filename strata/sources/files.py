@@ -75,3 +75,8 @@ def folder_size(spark: SparkSession, path: str) -> int:
     """Total bytes under ``path``."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
