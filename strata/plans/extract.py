@@ -112,3 +112,10 @@ def land_order_details(
     return back.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit(rel).alias("landed_path"), "row_count"
     )
+
+
+# The landed extract's path and the rows it holds.
+LANDED_ORDER_DETAILS_SQL = """
+SELECT 'raw/orderstore/unprocessed/orderdetail_20240701T060000.parquet' AS landed_path, count(*) AS row_count
+FROM order_detail_extracts
+"""
