@@ -55,7 +55,11 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 
 
 def iter_sheet_rows(content: bytes, header_only: bool = False) -> Iterator[list[str | None]]:
-    """Rows of the first sheet as lists of text cells (None for empty cells)."""
+    """Rows of the first sheet as lists of text cells.
+
+    A missing cell, or a cell without a value, is None; a text cell holding
+    empty text is ''.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         with z.open(_first_sheet_path(z)) as sheet:
@@ -82,7 +86,7 @@ def iter_sheet_rows(content: bytes, header_only: bool = False) -> Iterator[list[
                             value = "TRUE" if raw == "1" else "FALSE"
                         else:
                             value = raw
-                    cells[idx] = value if value != "" else None
+                    cells[idx] = value
                 el.clear()
                 width = max(cells) + 1 if cells else 0
                 yield [cells.get(i) for i in range(width)]
