@@ -11,7 +11,6 @@ loads them again and loses nothing.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,7 @@ from strata.functions.values import surrogate_key
 from strata.operators.merge import BRONZE_STAMPS, dedupe_latest, upsert_versions
 from strata.operators.schema import LINEAGE_COLUMNS, new_columns, sync_columns
 from strata.sources.catalog import add_columns, overwrite_partitions, table_exists, write_table
-from strata.sources.files import move_file, path_exists
+from strata.sources.files import move_files
 from strata.sources.readers import read_delimited, read_parquet
 from strata.sources.workbooks import read_xlsx
 
@@ -32,6 +31,7 @@ from strata.sources.workbooks import read_xlsx
 class LandedFile:
     name: str
     path: str
+    is_dir: bool = False
 
 
 def list_landed(spark: SparkSession, folder: str) -> list[LandedFile]:
@@ -46,7 +46,7 @@ def list_landed(spark: SparkSession, folder: str) -> list[LandedFile]:
         name = st.getPath().getName()
         if name.startswith((".", "_")):
             continue
-        out.append(LandedFile(name, st.getPath().toString()))
+        out.append(LandedFile(name, st.getPath().toString(), bool(st.isDirectory())))
     return sorted(out, key=lambda f: f.name)
 
 
@@ -67,26 +67,39 @@ def archive_loaded(spark: SparkSession, files: list[LandedFile], run_date: _dt.d
     """Move loaded files from ``.../unprocessed/`` to ``.../processed/yyyy/MM/dd/``.
 
     A file loaded again on the same day keeps the earlier archived copy and is
-    archived under its name with a short unique suffix.
+    archived under its name with a short unique suffix. Moves are metadata
+    operations on the file system, issued from the driver.
     """
     day = run_date.strftime("%Y/%m/%d")
+    moves = []
     for f in files:
         parent = f.path.rsplit("/", 1)[0]
         if "unprocessed" in parent:
             target_parent = parent.replace("unprocessed", f"processed/{day}")
         else:
             target_parent = f"{parent}/processed/{day}"
-        target = f"{target_parent}/{f.name}"
-        if path_exists(spark, target):
-            stem, dot, ext = f.name.rpartition(".")
-            suffix = uuid.uuid4().hex[:8]
-            target = f"{target_parent}/{stem}_{suffix}.{ext}" if dot else f"{target}_{suffix}"
-        move_file(spark, f.path, target)
+        moves.append((f.path, target_parent, f.name))
+    move_files(spark, moves)
 
 
-def read_landed(spark: SparkSession, files: list[LandedFile], fmt: str) -> DataFrame:
+def scan_paths(files: list[LandedFile], folder: str | None, listed: list[LandedFile] | None) -> list[str]:
+    """Paths to hand to one scan: the folder itself when every entry in it is a
+    selected plain file (one listing instead of one lookup per file), else the
+    selected files."""
+    if folder and listed is not None and len(listed) == len(files) and not any(f.is_dir for f in listed):
+        return [folder]
+    return [f.path for f in files]
+
+
+def read_landed(
+    spark: SparkSession,
+    files: list[LandedFile],
+    fmt: str,
+    folder: str | None = None,
+    listed: list[LandedFile] | None = None,
+) -> DataFrame:
     """Rows of all files in one scan, with the landed file's name in ``__file``."""
-    paths = [f.path for f in files]
+    paths = scan_paths(files, folder, listed)
     fmt = fmt.lower()
     if fmt == "parquet":
         df = spark.read.option("mergeSchema", True).parquet(*paths)
@@ -173,9 +186,11 @@ def load_keyed(
     key ends with the values of the last file that carried it, and its file
     name and load date name the file that last changed it.
     """
-    files = matching_files(list_landed(spark, folder), prefix, fmt)
+    listed = list_landed(spark, folder)
+    files = matching_files(listed, prefix, fmt)
     if files:
-        merged = merge_keyed_batch(spark, read_landed(spark, files, fmt), table, keys, order_within_file, now)
+        rows = read_landed(spark, files, fmt, folder, listed)
+        merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now)
         write_table(spark, table, merged, root)
         if archive:
             archive_loaded(spark, files, now.date())
@@ -201,10 +216,11 @@ def load_snapshots(
     land in one compact parquet file per load. Files without columns are
     archived as done without loading.
     """
-    files = matching_files(list_landed(spark, folder), prefix, fmt)
+    listed = list_landed(spark, folder)
+    files = matching_files(listed, prefix, fmt)
     if not files:
         return spark.table(table)
-    rows = read_landed(spark, files, fmt)
+    rows = read_landed(spark, files, fmt, folder, listed)
     batch = with_lineage(rows, now).repartition("raw_filename")
     if len([c for c in batch.columns if c not in LINEAGE_COLUMNS]) == 0:
         if archive:
@@ -223,5 +239,6 @@ def load_snapshots(
 
 def read_with_lineage(spark: SparkSession, folder: str, fmt: str, now: _dt.datetime, prefix: str = "") -> DataFrame:
     """Rows of every matching landed file with the six lineage columns added."""
-    files = matching_files(list_landed(spark, folder), prefix, fmt)
-    return with_lineage(read_landed(spark, files, fmt), now)
+    listed = list_landed(spark, folder)
+    files = matching_files(listed, prefix, fmt)
+    return with_lineage(read_landed(spark, files, fmt, folder, listed), now)

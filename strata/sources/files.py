@@ -8,6 +8,7 @@ executors, not by a driver-side loop.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,3 +81,33 @@ def folder_size(spark: SparkSession, path: str) -> int:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def move_files(spark: SparkSession, moves: list[tuple[str, str, str]]) -> None:
+    """Move files given as (source path, target folder, file name).
+
+    One file-system handle serves all moves and each target folder is created
+    once. A name already taken in the target folder gets a short unique suffix,
+    so an earlier archived copy is never replaced; a source that is already
+    gone (moved by an earlier attempt) is skipped.
+    """
+    if not moves:
+        return
+    jvm = spark._jvm
+    path_cls = jvm.org.apache.hadoop.fs.Path
+    fs = path_cls(moves[0][0]).getFileSystem(spark._jsc.hadoopConfiguration())
+    made: set[str] = set()
+    for src, folder, name in moves:
+        if folder not in made:
+            fs.mkdirs(path_cls(folder))
+            made.add(folder)
+        if fs.rename(path_cls(src), path_cls(f"{folder}/{name}")):
+            continue
+        if not fs.exists(path_cls(src)):
+            # Already moved, for example by an earlier attempt of the same batch.
+            continue
+        stem, dot, ext = name.rpartition(".")
+        suffix = uuid.uuid4().hex[:8]
+        alt = f"{stem}_{suffix}.{ext}" if dot else f"{name}_{suffix}"
+        if not fs.rename(path_cls(src), path_cls(f"{folder}/{alt}")):
+            raise OSError(f"could not move {src} to {folder}")

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.dates import decode_uri_path
 from strata.plans.bronze import LandedFile, archive_loaded, landed_name_column, merge_keyed_batch
 from strata.sources.catalog import write_table
-from strata.sources.files import path_exists
 
 
 def _utc_now() -> _dt.datetime:
@@ -64,7 +63,7 @@ def start_landing_stream(
         write_table(batch.sparkSession, table, merged, root)
         if archive:
             files = [LandedFile(p.rsplit("/", 1)[-1], p) for p in paths]
-            archive_loaded(batch.sparkSession, [f for f in files if path_exists(batch.sparkSession, f.path)], now.date())
+            archive_loaded(batch.sparkSession, files, now.date())
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
