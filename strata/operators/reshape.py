@@ -133,3 +133,80 @@ def pivot_values(
     """
     fn = {"max": F.max, "first": F.first, "min": F.min}[agg]
     return df.groupBy(*keys).pivot(label, labels).agg(fn(value))
+
+
+def pivot_outcomes(
+    results: DataFrame,
+    outcomes: DataFrame,
+    labels: DataFrame,
+    test_name: str,
+    flag_columns: tuple[str, ...] = ("test_completion", "test_performance", "test_integrity"),
+) -> DataFrame:
+    """One row per result header of ``test_name`` with one column per outcome label.
+
+    Results join their outcome values on (assessment, product) and the values
+    their labels on (outcome id, product). Labels are snake-cased and cleaned
+    before pivoting, so spellings of one label ('TestCompletion', 'Test
+    Completion') share a column; each column holds the greatest value. 0/1
+    flag columns are rendered as No/Yes. The label list comes from the small
+    label table, so the pivot needs no extra pass over the facts.
+    """
+    from strata.functions.names import sanitize_label, snake_case_label
+    from strata.functions.values import yes_no
+    from strata.operators.broadcast import bounded_broadcast
+
+    named = labels.select(
+        F.col("id").alias("__oid"),
+        F.col("healthcare_product_name").alias("__lp"),
+        sanitize_label(snake_case_label("description")).alias("__label"),
+    )
+    label_list = sorted({r["__label"] for r in named.select("__label").distinct().collect() if r["__label"]})
+    header = results.where(F.col("test") == test_name).select(
+        "result_base_pk", "raw_table_id", "healthcare_product_name", "assessment_id"
+    )
+    values = header.join(
+        outcomes.select("assessment_test_id", "outcome_id", "value", F.col("healthcare_product_name").alias("__op")),
+        (F.col("assessment_id") == F.col("assessment_test_id")) & (F.col("healthcare_product_name") == F.col("__op")),
+        "inner",
+    )
+    values = values.join(
+        bounded_broadcast(named),
+        (F.col("outcome_id") == F.col("__oid")) & (F.col("healthcare_product_name") == F.col("__lp")),
+        "inner",
+    )
+    wide = values.groupBy("result_base_pk", "raw_table_id", "healthcare_product_name").pivot("__label", label_list).agg(
+        F.max("value")
+    )
+    return wide.withColumns({c: yes_no(c) for c in flag_columns if c in wide.columns})
+
+
+def pivot_latest_answers(
+    answers: DataFrame,
+    form_contains: str,
+    instance: dict[str, Column],
+    question: str = "QSTESTCD",
+    answer: str = "QSORRES",
+    newest_first: list[Column] | None = None,
+) -> DataFrame:
+    """One row per form instance with one column per question holding its newest answer.
+
+    Rows of forms whose name contains ``form_contains`` (case-sensitive) are
+    reduced to the newest row per (instance, question) with a total order,
+    then pivoted on the cleaned, lower-cased question with an explicit value
+    list (cleaned names that collide raise an error).
+    """
+    from strata.functions.names import check_unique, sanitize_label
+
+    newest_first = newest_first or [
+        F.col("raw_fileloaddate").desc(), F.col("raw_ingestiondtc").desc(), F.col("raw_pk").asc()
+    ]
+    rows = answers.where(F.col("FORMNM").contains(form_contains) & F.col(question).isNotNull())
+    rows = rows.withColumns(instance).withColumn("__q", sanitize_label(F.lower(F.col(question))))
+    keys = list(instance)
+    best = keep_best_row(rows, [*keys, "__q"], newest_first, drop_null_keys=False)
+    raw = sorted({r[question] for r in rows.select(question).distinct().collect()})
+    cleaned = sorted({r["__q"] for r in rows.select("__q").distinct().collect()})
+    check_unique([str(x) for x in cleaned], "question")
+    if len(cleaned) != len({str(x).lower() for x in raw}):
+        raise ValueError("question codes collide after cleaning")
+    return best.groupBy(*keys).pivot("__q", cleaned).agg(F.first(answer))

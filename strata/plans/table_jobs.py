@@ -443,3 +443,81 @@ def new_source_files(spark: SparkSession, tables_dir: str, load_type: str = "new
     source = listing.where(F.col("path").startswith("source/"))
     landed = listing.where(F.col("path").startswith("raw/reports/"))
     return new_files(source, landed, load_type).select("path", "base_name", "size", "modified")
+
+
+# ---------------------------------------------------------------- pivots
+
+# Pattern Recall results with one column per outcome label.
+PATTERN_RECALL_RESULTS_SQL = """
+WITH v AS (
+  SELECT r.result_base_pk, r.raw_table_id, r.healthcare_product_name, o.value,
+         translate(lower(regexp_replace(l.description, '([a-z0-9])([A-Z])', '\\1_\\2', 'g')),
+                   '/ [],;{}()=+''.-?' || chr(9) || chr(10), '__') AS label
+  FROM result_base r
+  JOIN test_outcomes o ON r.assessment_id = o.assessment_test_id AND r.healthcare_product_name = o.healthcare_product_name
+  JOIN outcome_labels l ON o.outcome_id = l.id AND l.healthcare_product_name = r.healthcare_product_name
+  WHERE r.test = 'Pattern Recall'
+), w AS (
+  SELECT result_base_pk, raw_table_id, healthcare_product_name,
+         max(value) FILTER (WHERE label = 'accuracy') AS accuracy,
+         max(value) FILTER (WHERE label = 'legal_errors') AS legal_errors,
+         max(value) FILTER (WHERE label = 'mean_reaction_time') AS mean_reaction_time,
+         max(value) FILTER (WHERE label = 'speed_accuracy') AS speed_accuracy,
+         max(value) FILTER (WHERE label = 'test_completion') AS test_completion,
+         max(value) FILTER (WHERE label = 'test_integrity') AS test_integrity,
+         max(value) FILTER (WHERE label = 'test_performance') AS test_performance,
+         max(value) FILTER (WHERE label = 'total_correct') AS total_correct,
+         max(value) FILTER (WHERE label = 'total_moves') AS total_moves
+  FROM v GROUP BY result_base_pk, raw_table_id, healthcare_product_name
+)
+SELECT result_base_pk, raw_table_id, healthcare_product_name, accuracy, legal_errors, mean_reaction_time,
+       speed_accuracy,
+       CASE WHEN test_completion = 1 THEN 'Yes' WHEN test_completion = 0 THEN 'No' END AS test_completion,
+       CASE WHEN test_integrity = 1 THEN 'Yes' WHEN test_integrity = 0 THEN 'No' END AS test_integrity,
+       CASE WHEN test_performance = 1 THEN 'Yes' WHEN test_performance = 0 THEN 'No' END AS test_performance,
+       total_correct, total_moves
+FROM w
+"""
+
+
+def pattern_recall_results(spark: SparkSession, tables_dir: str, test_name: str = "Pattern Recall") -> DataFrame:
+    """Results of one test with one column per outcome label; flags as Yes/No."""
+    from strata.operators.reshape import pivot_outcomes
+
+    return pivot_outcomes(
+        read_table(spark, tables_dir, "result_base"),
+        read_table(spark, tables_dir, "test_outcomes"),
+        read_table(spark, tables_dir, "outcome_labels"),
+        test_name,
+    )
+
+
+def scale_form_answers(spark: SparkSession, tables_dir: str, form_contains: str = "Scale") -> DataFrame:
+    """Newest answer of every question of 'Scale' forms, one row per form instance."""
+    from strata.operators.reshape import pivot_latest_answers
+
+    answers = read_table(spark, tables_dir, "qs_answers")
+    instance = {
+        "study_name": study_name(answers),
+        "site_number": F.col("SITENUM"),
+        "screening_number": F.col("SCRNUM"),
+        "visit_name": F.col("VISITNM"),
+        "form_name": F.col("FORMNM"),
+    }
+    return pivot_latest_answers(answers, form_contains, instance)
+
+
+# Newest answer per question of 'Scale' forms, pivoted by question code.
+SCALE_FORM_ANSWERS_SQL = """
+WITH r AS (
+  SELECT coalesce(STDYNM, STUDYNM) AS study_name, SITENUM AS site_number, SCRNUM AS screening_number,
+         VISITNM AS visit_name, FORMNM AS form_name,
+         translate(lower(QSTESTCD), '/ [],;{}()=+''.-?' || chr(9) || chr(10), '__') AS q, QSORRES,
+         row_number() OVER (PARTITION BY coalesce(STDYNM, STUDYNM), SITENUM, SCRNUM, VISITNM, FORMNM,
+                                         lower(QSTESTCD)
+                            ORDER BY raw_fileloaddate DESC, raw_ingestiondtc DESC, raw_pk) AS rn
+  FROM qs_answers WHERE contains(FORMNM, 'Scale') AND QSTESTCD IS NOT NULL
+)
+PIVOT (SELECT * EXCLUDE (rn) FROM r WHERE rn = 1) ON q USING first(QSORRES)
+GROUP BY study_name, site_number, screening_number, visit_name, form_name
+"""
