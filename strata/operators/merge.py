@@ -345,12 +345,16 @@ def mirror_table(
     now: _dt.datetime,
     stamps: Stamps = TRANSFORMED_STAMPS,
     blank_aware: bool = True,
+    uncompared: tuple[str, ...] = ("raw_table_id",),
 ) -> DataFrame:
     """Make ``target`` mirror ``source``: upsert by key with stamps, then drop
     keys gone from the source, fused into one left join from the source's
     non-NULL keys.
 
     ``source`` is already in transformed shape (see :func:`mirror_bronze`).
+    ``uncompared`` columns (the pointer to the bronze row, which every load
+    renews) never make a row count as changed; they take the source's value
+    when the row is inserted or updated and keep the target's otherwise.
     """
     src = source
     for k in keys:
@@ -361,12 +365,22 @@ def mirror_table(
             {stamps.status: F.lit("I"), stamps.inserted: now_lit, stamps.updated: F.lit(None).cast("timestamp")}
         )
     types = {f.name: f.dataType for f in src.schema.fields}
-    compared = [c for c in src.columns if c not in keys and c not in stamps.names and c in target.columns]
+    compared = [
+        c for c in src.columns
+        if c not in keys and c not in stamps.names and c not in uncompared and c in target.columns
+    ]
     t = target.withColumn("__t", F.lit(True)).alias("t")
     j = src.alias("s").join(t, _key_condition("s", "t", keys), "left")
     has_t = F.col("t.__t").isNotNull()
     is_update = has_t & _differs("s", "t", compared, types, blank_aware)
-    cols = [F.col(f"s.`{c}`").alias(c) for c in src.columns if c not in stamps.names]
+    cols = []
+    for c in src.columns:
+        if c in stamps.names:
+            continue
+        if c in uncompared and c in target.columns:
+            cols.append(F.when(~has_t | is_update, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c))
+        else:
+            cols.append(F.col(f"s.`{c}`").alias(c))
     cols += [
         F.when(~has_t, F.lit("I")).when(is_update, F.lit("U")).otherwise(F.col(f"t.`{stamps.status}`")).alias(stamps.status),
         F.when(~has_t, now_lit).otherwise(F.col(f"t.`{stamps.inserted}`")).alias(stamps.inserted),
