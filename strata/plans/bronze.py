@@ -27,6 +27,10 @@ from strata.sources.readers import read_delimited, read_parquet
 from strata.sources.workbooks import read_xlsx
 
 
+# Buckets of a keyed bronze table when the caller does not choose a count.
+DEFAULT_KEY_BUCKETS = 16
+
+
 @dataclass(frozen=True)
 class LandedFile:
     name: str
@@ -137,15 +141,22 @@ def merge_keyed_batch(
     keys: list[str],
     order_within_file: list[Column],
     now: _dt.datetime,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Next state of a keyed bronze table after applying ``rows`` (carrying ``__file``).
 
     Rows with a NULL key are rejected; within a file the first row under
     ``order_within_file`` counts per key; files apply in order of load date,
     then file name. New columns widen the table first.
+
+    With ``partitions`` (the table's bucket count) the batch is hashed on the
+    keys once, which serves the per-file deduplication, the per-key version
+    window and the join with the bucketed table alike.
     """
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
+    if partitions:
+        rows = rows.repartition(partitions, *keys)
     rows = dedupe_latest(rows, [*keys, "__file"], order_within_file)
     batch = with_lineage(rows, now)
     source_cols = [c for c in batch.columns if c not in LINEAGE_COLUMNS]
@@ -179,19 +190,25 @@ def load_keyed(
     root: str,
     now: _dt.datetime,
     archive: bool = True,
+    buckets: int | None = DEFAULT_KEY_BUCKETS,
 ) -> DataFrame:
     """Load every matching landed file into a keyed bronze table (upsert, never delete).
 
     The table is created from the first run and widened for new columns; each
     key ends with the values of the last file that carried it, and its file
     name and load date name the file that last changed it.
+
+    The table is stored in ``buckets`` buckets on its keys, so each later load
+    shuffles only its own batch: the merge join reads the table in place.
+    Size the bucket count so one bucket of the table fits a task (for example
+    a few thousand buckets for tens of terabytes).
     """
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
     if files:
         rows = read_landed(spark, files, fmt, folder, listed)
-        merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now)
-        write_table(spark, table, merged, root)
+        merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
+        write_table(spark, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
         if archive:
             archive_loaded(spark, files, now.date())
     return spark.table(table)

@@ -51,13 +51,20 @@ def write_table(
     root: str,
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
+    bucket_by: tuple[int, list[str]] | None = None,
 ) -> str:
     """Create ``name`` from ``df`` or replace both its rows and its schema.
 
     The rows go to a fresh version folder first; the catalog entry moves to
     it only after the write succeeded. Returns the new folder.
+
+    ``bucket_by=(n, keys)`` stores the table in ``n`` buckets hashed on the
+    keys (sorted within buckets), so later joins and merges on those keys read
+    it already partitioned and only the other side is shuffled.
     """
     path = version_path(root, name.split(".")[-1])
+    if bucket_by:
+        return _write_bucketed(spark, name, df, path, bucket_by)
     writer = df.write.format("parquet").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -74,6 +81,23 @@ def write_table(
     return path
 
 
+def _write_bucketed(spark: SparkSession, name: str, df: DataFrame, path: str, bucket_by: tuple[int, list[str]]) -> str:
+    n, keys = bucket_by
+    staged = f"{name}__next_{uuid.uuid4().hex[:8]}"
+    (
+        df.write.format("parquet")
+        .option("compression", "snappy")
+        .option("path", path)
+        .bucketBy(n, *keys)
+        .sortBy(*keys)
+        .saveAsTable(staged)
+    )
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"ALTER TABLE {_quote(staged)} RENAME TO {_quote(name)}")
+    spark.catalog.refreshTable(name)
+    return path
+
+
 def append_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Append rows to an existing table, matched to its columns by name."""
     cols = spark.table(name).columns

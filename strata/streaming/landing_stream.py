@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.dates import decode_uri_path
-from strata.plans.bronze import LandedFile, archive_loaded, landed_name_column, merge_keyed_batch
+from strata.plans.bronze import DEFAULT_KEY_BUCKETS, LandedFile, archive_loaded, landed_name_column, merge_keyed_batch
 from strata.sources.catalog import write_table
 
 
@@ -39,6 +39,7 @@ def start_landing_stream(
     archive: bool = True,
     clock: Callable[[], _dt.datetime] = _utc_now,
     available_now: bool = True,
+    buckets: int | None = DEFAULT_KEY_BUCKETS,
 ) -> StreamingQuery:
     """Start loading every parquet file arriving in ``folder`` into ``table``.
 
@@ -59,8 +60,10 @@ def start_landing_stream(
         paths = [r["__path"] for r in batch.select("__path").distinct().collect()]
         if not paths:
             return
-        merged = merge_keyed_batch(batch.sparkSession, batch.drop("__path"), table, keys, order_within_file, now)
-        write_table(batch.sparkSession, table, merged, root)
+        merged = merge_keyed_batch(
+            batch.sparkSession, batch.drop("__path"), table, keys, order_within_file, now, partitions=buckets
+        )
+        write_table(batch.sparkSession, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
         if archive:
             files = [LandedFile(p.rsplit("/", 1)[-1], p) for p in paths]
             archive_loaded(batch.sparkSession, files, now.date())
