@@ -119,3 +119,43 @@ LANDED_ORDER_DETAILS_SQL = """
 SELECT 'raw/orderstore/unprocessed/orderdetail_20240701T060000.parquet' AS landed_path, count(*) AS row_count
 FROM order_detail_extracts
 """
+
+
+def fetch_new_files(
+    spark: SparkSession,
+    listing: DataFrame,
+    source_root: str,
+    landing_root: str,
+    landing_folder: str = "raw/reports/unprocessed",
+    load_type: str = "new_files",
+    unzip: bool = False,
+    keep_extension: str = "",
+    rule: str = "member",
+) -> DataFrame:
+    """Copy source files whose base name is not landed yet into the landing folder.
+
+    ``listing`` holds relative ``path`` (``source/...`` for source files,
+    ``raw/reports/...`` for landed ones), ``base_name``, ``size`` and
+    ``modified``. With ``unzip`` the kept members of new zip archives are
+    written instead of the archives. Returns the new source files.
+    """
+    from strata.sources.archives import expand_archives
+    from strata.sources.files import copy_files, new_files, write_blobs
+
+    source = listing.where(F.col("path").startswith("source/"))
+    landed = listing.where(F.col("path").startswith("raw/reports/"))
+    fresh = new_files(source, landed, load_type).select("path", "base_name", "size", "modified").cache()
+    is_zip = F.lower(F.col("base_name")).endswith(".zip")
+    plain = fresh.where(~is_zip) if unzip else fresh
+    target = f"{landing_root.rstrip('/')}/{landing_folder.strip('/')}"
+    pairs = plain.select(
+        F.concat(F.lit(source_root.rstrip("/") + "/"), F.col("path")).alias("src"),
+        F.concat(F.lit(target + "/"), F.col("base_name")).alias("dst"),
+    )
+    copy_files(spark, pairs).count()
+    if unzip:
+        zips = [f"{source_root.rstrip('/')}/{r['path']}" for r in fresh.where(is_zip).select("path").collect()]
+        if zips:
+            members = expand_archives(spark, zips, keep_extension, rule)
+            write_blobs(spark, members, target).count()
+    return fresh

@@ -111,3 +111,66 @@ def move_files(spark: SparkSession, moves: list[tuple[str, str, str]]) -> None:
         alt = f"{stem}_{suffix}.{ext}" if dot else f"{name}_{suffix}"
         if not fs.rename(path_cls(src), path_cls(f"{folder}/{alt}")):
             raise OSError(f"could not move {src} to {folder}")
+
+
+def _arrow_fs(uri: str):
+    """A pyarrow file system and path for a URI or plain local path."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:"):
+        local = uri[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return pafs.LocalFileSystem(), local
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri
+
+
+def copy_files(spark: SparkSession, pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Copy every ``src`` file to ``dst`` from the executors; returns ``src, dst, bytes``.
+
+    Files stream through the tasks in chunks, never through the driver.
+    """
+
+    def copy(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for s, d in zip(pdf[src], pdf[dst]):
+                sfs, spath = _arrow_fs(s)
+                dfs, dpath = _arrow_fs(d)
+                dfs.create_dir(dpath.rsplit("/", 1)[0], recursive=True)
+                n = 0
+                with sfs.open_input_stream(spath) as fin, dfs.open_output_stream(dpath) as fout:
+                    while chunk := fin.read(8 << 20):
+                        fout.write(chunk)
+                        n += len(chunk)
+                out.append((s, d, n))
+            yield pd.DataFrame(out, columns=["src", "dst", "bytes"])
+
+    return pairs.select(F.col(src).alias("src"), F.col(dst).alias("dst")).mapInPandas(
+        copy, "src string, dst string, bytes bigint"
+    )
+
+
+def write_blobs(spark: SparkSession, blobs: DataFrame, folder: str, name: str = "name", content: str = "content") -> DataFrame:
+    """Write each row's ``content`` bytes to ``<folder>/<name>`` from the executors."""
+
+    def write(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for n, data in zip(pdf[name], pdf[content]):
+                fs, path = _arrow_fs(f"{folder.rstrip('/')}/{n}")
+                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                with fs.open_output_stream(path) as fh:
+                    fh.write(bytes(data))
+                out.append((n, len(data)))
+            yield pd.DataFrame(out, columns=["name", "bytes"])
+
+    return blobs.select(F.col(name).alias(name), F.col(content).alias(content)).mapInPandas(
+        write, "name string, bytes bigint"
+    )
