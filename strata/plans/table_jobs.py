@@ -280,11 +280,32 @@ def present_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 ANSWER_RENAMES = {"stdynm": "study_name", "scrnum": "screening_number", "visitdy": "visit_day"}
 
 
+# The answers in transformed shape.
+STANDARDIZED_ANSWERS_SQL = """
+SELECT raw_pk AS raw_table_id, STDYNM AS study_name, STUDYNM AS studynm, SITENUM AS sitenum, COUNTRY AS country,
+       SCRNUM AS screening_number, VISITNUM AS visitnum, VISITNM AS visitnm, FORMNM AS formnm, QSLANG AS qslang,
+       VERSION AS version, QSDTC AS qsdtc, QSTESTCD AS qstestcd, QSTEST AS qstest, QSORRES AS qsorres,
+       QSND AS qsnd, QSREASND AS qsreasnd, QSRATER AS qsrater
+FROM qs_answers
+"""
+
+
 def standardized_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The answers bronze table in transformed shape (raw key kept, names standardised)."""
     return standardize_raw(read_table(spark, tables_dir, "qs_answers"), ANSWER_RENAMES)
 
 
+# The form reports in transformed shape, tagged with their product.
+TAGGED_FORM_REPORTS_SQL = """
+SELECT raw_pk AS raw_table_id, PROTOCOL_NUMBER AS protocol_number, SITE_NUMBER AS site_number,
+       SCREENING_NUMBER AS screening_number, VISIT_NAME AS visit_name, FORM_NAME AS form_name,
+       VISIT_FORM_ID AS visit_form_id, FIRST_COMPLETED_EDITED_DATE AS first_completed_edited_date,
+       FORM_STATUS AS form_status, RATER_ID AS rater_id, SOURCE_DEVICE AS source_device,
+       'mindscan' AS healthcare_product_name
+FROM form_reports
+"""
+
+
 def tagged_form_reports(spark: SparkSession, tables_dir: str, table_name: str = "mindscan_form_reports") -> DataFrame:
     """The form reports standardised and tagged with the product named by ``table_name``."""
     return tag_source(read_table(spark, tables_dir, "form_reports"), table_name)
