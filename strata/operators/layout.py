@@ -69,12 +69,22 @@ def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> Co
 
 
 def compact_table(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite a table of many small files into fewer files near ``target_bytes``."""
+    """Rewrite a table of many small files into fewer files near ``target_bytes``.
+
+    No shuffle: the scan packs small files into read partitions of up to
+    ``target_bytes`` (``spark.sql.files.maxPartitionBytes`` for this read), and
+    ``coalesce`` merges neighbouring partitions down to the file count the
+    table's size calls for. Each task writes one file.
+    """
     n = file_count_for(spark, name, target_bytes)
-    df = spark.table(name)
-    # A round-robin repartition; Spark sorts rows before it so a retried task
-    # produces the same split.
-    write_table(spark, name, df.repartition(n), root)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(target_bytes))
+    try:
+        df = spark.table(name)
+        write_table(spark, name, df.coalesce(n), root)
+    finally:
+        spark.conf.set(key, before)
     return spark.table(name)
 
 
