@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from strata.functions.values import surrogate_key
 from strata.operators.broadcast import bounded_broadcast
-from strata.operators.schema import standardize_raw, sync_columns, tag_source
+from strata.operators.schema import product_of_table, standardize_raw, sync_columns, tag_source
 
 
 @dataclass(frozen=True)
@@ -432,7 +432,7 @@ def mirror_multi_source(
         union = union.unionByName(df, allowMissingColumns=True)
     if target is None:
         return mirror_table(union, None, list(keys), now)
-    products = [name.split(".")[-1].split("_", 1)[0] for name, df in sources.items() if df is not None]
+    products = [product_of_table(name) for name, df in sources.items() if df is not None]
     in_scope = F.col(product_column).isin(products)
     mirrored = mirror_table(union, target.where(in_scope), list(keys), now)
     untouched = target.where(~in_scope | F.col(product_column).isNull())

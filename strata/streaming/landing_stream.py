@@ -57,13 +57,17 @@ def start_landing_stream(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         now = clock()
+        # The batch feeds both the file list and the merge: read its files once.
+        batch = batch.cache()
         paths = [r["__path"] for r in batch.select("__path").distinct().collect()]
         if not paths:
+            batch.unpersist()
             return
         merged = merge_keyed_batch(
             batch.sparkSession, batch.drop("__path"), table, keys, order_within_file, now, partitions=buckets
         )
         write_table(batch.sparkSession, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
+        batch.unpersist()
         if archive:
             files = [LandedFile(p.rsplit("/", 1)[-1], p) for p in paths]
             archive_loaded(batch.sparkSession, files, now.date())
