@@ -20,20 +20,43 @@ from strata.functions.names import check_unique, sanitize_name
 DEFAULT_DELIMITERS = (",", ";", "|", "\t")
 
 
-def header_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file_path, header``: the first line of every text file, found by the executors.
-
-    Only the split starting at byte 0 of a file can hold its first line; within
-    that split the line with the smallest row id is the header.
+def first_line(data: bytes, encoding: str = "utf-8") -> str:
+    """The first line of a text file's head; a line break inside double quotes
+    does not end the line."""
+    text = data.decode(encoding, errors="replace")
+    quoted = False
+    for i, ch in enumerate(text):
+        if ch == '"':
+            quoted = not quoted
+        elif ch == "\n" and not quoted:
+            return text[:i].rstrip("\r")
+    return text.rstrip("\r")
+
+
+def header_lines(spark: SparkSession, paths: list[str] | str, head_bytes: int = 1 << 16) -> DataFrame:
+    """``file_path, file_name, header``: the first line of every text file.
+
+    Files are listed by the executors (the listing reads no content) and each
+    task reads only the first ``head_bytes`` of its files, so finding headers
+    costs the same for a kilobyte and a terabyte of text.
     """
-    lines = spark.read.text(paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("__start"),
-        F.monotonically_increasing_id().alias("__i"),
-    )
-    first = lines.where(F.col("__start") == 0).groupBy("file_path").agg(F.min_by("value", "__i").alias("header"))
-    return first
+    from strata.sources.files import _arrow_fs
+
+    listing = spark.read.format("binaryFile").load(paths).select(F.col("path").alias("file_path"))
+
+    def heads(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for path in pdf["file_path"]:
+                fs, local = _arrow_fs(path)
+                with fs.open_input_stream(local) as fh:
+                    data = fh.read(head_bytes)
+                out.append((path, path.rsplit("/", 1)[-1], first_line(data)))
+            yield pd.DataFrame(out, columns=["file_path", "file_name", "header"])
+
+    return listing.mapInPandas(heads, "file_path string, file_name string, header string")
 
 
 def _outside_quotes(text: Column) -> Column:
