@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.values import surrogate_key
 from strata.operators.broadcast import bounded_broadcast
 from strata.operators.schema import product_of_table, standardize_raw, sync_columns, tag_source
 

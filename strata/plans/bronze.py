@@ -23,7 +23,7 @@ from strata.operators.merge import BRONZE_STAMPS, dedupe_latest, upsert_versions
 from strata.operators.schema import LINEAGE_COLUMNS, new_columns, sync_columns
 from strata.sources.catalog import add_columns, overwrite_partitions, table_exists, write_table
 from strata.sources.files import move_files
-from strata.sources.readers import read_delimited, read_parquet
+from strata.sources.readers import read_delimited
 from strata.sources.workbooks import read_xlsx
 
 
