@@ -18,8 +18,8 @@ from strata.sources.files import folder_size
 
 # Target size of rewritten files.
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Bits per clustering column in the interleaved (Z-order) key.
-ZORDER_BITS = 16
+# Bits per clustering column in the interleaved (Z-order) key: 1,024 buckets.
+ZORDER_BITS = 10
 
 
 def file_count_for(spark: SparkSession, name: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> int:
@@ -44,28 +44,39 @@ def _ordinal(c: Column, dtype: T.DataType) -> Column:
     return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("long")
 
 
-def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> Column:
-    """Interleaved-bit key over ``columns``, each scaled to ``bits`` bits by its
-    least and greatest value (one small aggregate read back to the driver)."""
+def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> DataFrame:
+    """``df`` with ``__z``: an interleaved-bit key over ``columns``.
+
+    Each column is first mapped to an order-preserving number, then to one of
+    ``2**bits`` buckets of about equal row count, using approximate quantiles
+    (one pass for all columns; the boundaries are ``2**bits`` numbers per
+    column) and a binary-search bucketizer. Equal-count buckets keep the key
+    fine-grained however skewed a column's values are, for example date text
+    whose byte values cluster.
+    """
+    from pyspark.ml.feature import Bucketizer
+
     types = {f.name: f.dataType for f in df.schema.fields}
-    ords = {c: _ordinal(F.col(f"`{c}`"), types[c]) for c in columns}
-    bounds = df.agg(*[x for c in columns for x in (F.min(ords[c]), F.max(ords[c]))]).first()
-    top = (1 << bits) - 1
-    scaled = []
-    for i, c in enumerate(columns):
-        lo, hi = bounds[2 * i], bounds[2 * i + 1]
-        if lo is None or hi is None or hi == lo:
-            scaled.append(F.lit(0).cast("long"))
-            continue
-        ratio = (ords[c].cast("double") - F.lit(float(lo))) / F.lit(float(hi - lo))
-        scaled.append(F.coalesce(F.floor(ratio * top).cast("long"), F.lit(0).cast("long")))
+    staged = df.withColumns({f"__o{i}": _ordinal(F.col(f"`{c}`"), types[c]).cast("double") for i, c in enumerate(columns)})
+    n = 1 << bits
+    probs = [j / n for j in range(1, n)]
+    quantiles = staged.approxQuantile([f"__o{i}" for i in range(len(columns))], probs, 1.0 / (4 * n))
+    for i, qs in enumerate(quantiles):
+        splits = [float("-inf")] + sorted(set(qs)) + [float("inf")]
+        if len(splits) < 3:
+            splits = [float("-inf"), 0.0, float("inf")]
+        staged = Bucketizer(splits=splits, inputCol=f"__o{i}", outputCol=f"__b{i}", handleInvalid="keep").transform(
+            staged
+        )
     key = F.lit(0).cast("long")
-    n = len(columns)
+    k = len(columns)
     for b in range(bits):
-        for i, s in enumerate(scaled):
-            bit = F.shiftright(s, b).bitwiseAND(F.lit(1))
-            key = key.bitwiseOR(F.shiftleft(bit, b * n + i))
-    return key
+        for i in range(k):
+            bucket = F.coalesce(F.col(f"__b{i}").cast("long"), F.lit(0).cast("long"))
+            bit = F.shiftright(bucket, b).bitwiseAND(F.lit(1))
+            key = key.bitwiseOR(F.shiftleft(bit, b * k + i))
+    helpers = [f"__o{i}" for i in range(k)] + [f"__b{i}" for i in range(k)]
+    return staged.withColumn("__z", key).drop(*helpers)
 
 
 def compact_table(spark: SparkSession, name: str, root: str, target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
@@ -100,11 +111,8 @@ def cluster_table(
     are ordered by their interleaved-bit (Z-order) key."""
     n = file_count_for(spark, name, target_bytes)
     df = spark.table(name)
-    if len(columns) == 1:
-        key = F.col(f"`{columns[0]}`")
-    else:
-        key = zorder_key(df, columns)
-    ordered = df.withColumn("__z", key).repartitionByRange(n, "__z").sortWithinPartitions("__z").drop("__z")
+    keyed = df.withColumn("__z", F.col(f"`{columns[0]}`")) if len(columns) == 1 else zorder_key(df, columns)
+    ordered = keyed.repartitionByRange(n, "__z").sortWithinPartitions("__z").drop("__z")
     write_table(spark, name, ordered, root)
     return spark.table(name)
 
