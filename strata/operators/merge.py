@@ -133,10 +133,15 @@ def upsert(
     stamps: Stamps | None = TRANSFORMED_STAMPS,
     blank_aware: bool = True,
     null_keys: str = "reject",
+    order_by: list[Column] | None = None,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Type-1 upsert: update changed rows, insert new keys, never delete.
 
-    ``source`` must hold one row per key (see :func:`dedupe_latest`). Column
+    With ``order_by`` the first source row per key under that order counts
+    (pass descending orders to keep the latest); without it the source must
+    hold one row per key, which ``check_unique`` verifies with one aggregate
+    over the source before anything is written. Column
     roles follow the table in the module docs: keys are kept; ``ignore``
     columns are not compared and keep the target's value on update; columns in
     ``update_add``/``insert_add`` take their expression on update/insert.
@@ -153,6 +158,15 @@ def upsert(
     if null_keys == "reject":
         for k in keys:
             src = src.where(F.col(k).isNotNull())
+    if order_by:
+        src = dedupe_latest(src, keys, order_by)
+    elif check_unique:
+        present = F.lit(True)
+        for k in keys:
+            present = present & F.col(k).isNotNull()
+        repeated = src.where(present).groupBy(*keys).count()
+        if repeated.where(F.col("count") > 1).limit(1).count():
+            raise ValueError(f"source holds several rows for some keys {keys}; pass order_by to choose one")
     now_lit = F.lit(now).cast("timestamp")
     if target is None:
         cols = [F.col(f"`{c}`") for c in src.columns if c not in stamp_names]

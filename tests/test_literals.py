@@ -268,3 +268,11 @@ def test_column_rules_stay_in_the_jvm(spark):
     )
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_upsert_needs_an_order_for_repeated_keys(spark):
+    source = spark.createDataFrame([(1, "a", 1), (1, "b", 2)], "k int, v string, seq int")
+    with pytest.raises(ValueError):
+        M.upsert(source, None, ["k"], NOW)
+    out = M.upsert(source, None, ["k"], NOW, order_by=[F.col("seq").desc()]).collect()
+    assert [(r["k"], r["v"]) for r in out] == [(1, "b")]
