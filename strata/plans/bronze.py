@@ -21,7 +21,7 @@ from strata.functions.names import check_unique, sanitize_name
 from strata.functions.values import surrogate_key
 from strata.operators.merge import BRONZE_STAMPS, dedupe_latest, upsert_versions
 from strata.operators.schema import LINEAGE_COLUMNS, new_columns, sync_columns
-from strata.sources.catalog import add_columns, overwrite_partitions, table_exists, write_table
+from strata.sources.catalog import add_columns, replace_partitions, table_exists, write_table
 from strata.sources.files import move_files
 from strata.sources.readers import read_delimited
 from strata.sources.workbooks import read_xlsx
@@ -227,11 +227,12 @@ def load_snapshots(
     """Load every matching landed file into a snapshot table holding one copy of
     each file's rows.
 
-    The table is partitioned by file name; a run overwrites exactly the
-    partitions of its files (dynamic partition overwrite), so reloading a file
-    replaces its rows. Rows are shuffled by file first, so each file's rows
-    land in one compact parquet file per load. Files without columns are
-    archived as done without loading.
+    The table is partitioned by file name; a run writes its files' rows to a
+    new folder and points exactly those partitions at it, so reloading a file
+    replaces its rows while other files' partitions are untouched and nothing
+    is deleted. Rows are shuffled by file first, so each file's rows land in
+    one compact parquet file per load. Files without columns are archived as
+    done without loading.
     """
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
@@ -248,7 +249,7 @@ def load_snapshots(
     else:
         add_columns(spark, table, new_columns(spark.table(table).schema, batch.schema))
         padded = sync_columns(batch, spark.table(table).schema, audit=())
-        overwrite_partitions(spark, table, padded)
+        replace_partitions(spark, table, padded, root, "raw_filename")
     if archive:
         archive_loaded(spark, files, now.date())
     return spark.table(table)

@@ -105,13 +105,41 @@ def append_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
     spark.catalog.refreshTable(name)
 
 
-def overwrite_partitions(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+def _sql_text(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def replace_partitions(spark: SparkSession, name: str, df: DataFrame, root: str, column: str) -> str:
+    """Replace the partitions of ``column`` present in ``df`` and add new ones.
+
+    The rows are written to a fresh version folder, partitioned by
+    ``column``; each partition of the catalog table is then pointed at its new
+    folder (or added). Partitions absent from ``df`` keep their files, and no
+    file is deleted, so a failed run leaves the table as it was.
+    """
+    import urllib.parse
+
     cols = spark.table(name).columns
-    df.select(*[f"`{c}`" for c in cols]).write.option("partitionOverwriteMode", "dynamic").insertInto(
-        name, overwrite=True
-    )
+    path = version_path(root, name.split(".")[-1])
+    df.select(*[f"`{c}`" for c in cols]).write.format("parquet").option("compression", "snappy").partitionBy(
+        column
+    ).save(path)
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = column + "="
+    for status in fs.listStatus(folder):
+        dir_name = status.getPath().getName()
+        if not status.isDirectory() or not dir_name.startswith(prefix):
+            continue
+        value = _sql_text(urllib.parse.unquote(dir_name[len(prefix):]))
+        location = f"{path}/{dir_name}"
+        spark.sql(
+            f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION (`{column}` = '{value}') LOCATION '{location}'"
+        )
+        spark.sql(f"ALTER TABLE {_quote(name)} PARTITION (`{column}` = '{value}') SET LOCATION '{location}'")
     spark.catalog.refreshTable(name)
+    return path
 
 
 def add_columns(spark: SparkSession, name: str, fields: list[T.StructField]) -> None:
