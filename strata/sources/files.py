@@ -7,13 +7,12 @@ executors, not by a driver-side loop.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import archive_folder, archive_name, base_name, parent_folder
+from strata.functions.dates import base_name, parent_folder
 
 
 def list_files(spark: SparkSession, folder: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
@@ -50,39 +49,18 @@ def new_files(source: DataFrame, landed: DataFrame, load_type: str = "new_files"
     return source.join(landed.select(F.col(name)).distinct(), name, "left_anti")
 
 
-def archive_paths(path: Column | str, run_date: _dt.date, append_date: bool) -> tuple[Column, Column]:
-    """(new name, archived path) of a landed file under ``processed/yyyy/MM/dd``."""
-    p = F.col(path) if isinstance(path, str) else path
-    new_name = archive_name(base_name(p), run_date if append_date else None)
-    return new_name, F.concat(archive_folder(parent_folder(p), run_date), F.lit("/"), new_name)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def move_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move one file (a rename on the file system), creating the target folder."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def folder_size(spark: SparkSession, path: str) -> int:
     """Total bytes under ``path``."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def move_files(spark: SparkSession, moves: list[tuple[str, str, str]]) -> None:
     """Move files given as (source path, target folder, file name).
 

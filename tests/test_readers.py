@@ -121,3 +121,20 @@ def test_expand_archives_filters_by_extension(spark, tmp_path):
     kept = expand_archives(spark, str(tmp_path / "z"), keep_extension=".csv", rule="zip_member").collect()
     assert [(r["archive"], r["name"], bytes(r["content"])) for r in kept] == [("bundle_1.zip", "bundle_1_a.CSV", b"1,2\n")]
     assert expand_archives(spark, str(tmp_path / "z")).count() == 2
+
+
+def test_list_files_reads_no_content(spark, tmp_path):
+    from strata.sources.files import list_files
+
+    write(str(tmp_path / "l" / "a b.txt"), "x")
+    write(str(tmp_path / "l" / "sub" / "c.csv"), "yy")
+    got = {r["base_name"]: r["size"] for r in list_files(spark, str(tmp_path / "l")).collect()}
+    assert got == {"a b.txt": 1, "c.csv": 2}
+
+
+def test_snake_and_clean_column_names(spark):
+    from strata.operators.schema import sanitize_columns, snake_case_columns
+
+    df = spark.createDataFrame([(1, 2)], "`StdyPk` int, `Site/Number (x)` int")
+    assert snake_case_columns(df).columns == ["stdy_pk", "site/number (x)"]
+    assert sanitize_columns(df, upper=True).columns == ["STDYPK", "SITE_NUMBER_X"]
