@@ -23,7 +23,7 @@ from strata.operators.merge import BRONZE_STAMPS, dedupe_latest, upsert_versions
 from strata.operators.schema import LINEAGE_COLUMNS, new_columns, sync_columns
 from strata.sources.catalog import add_columns, replace_partitions, table_exists, write_table
 from strata.sources.files import move_files
-from strata.sources.readers import read_delimited
+from strata.sources.readers import read_delimited_grouped
 from strata.sources.workbooks import read_xlsx
 
 
@@ -111,7 +111,8 @@ def read_landed(
         check_unique(names)
         return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names)], landed_name_column().alias("__file"))
     if fmt in ("csv", "txt"):
-        df = read_delimited(spark, paths, with_file_name=True)
+        # Files may differ in delimiter and header: each group is one scan.
+        df = read_delimited_grouped(spark, paths, with_file_name=True)
         return df.withColumnRenamed("file_name", "__file")
     if fmt == "xlsx":
         return read_xlsx(spark, paths).withColumnRenamed("file_name", "__file")

@@ -120,6 +120,7 @@ def read_delimited_grouped(
     spark: SparkSession,
     paths: list[str],
     candidates: tuple[str, ...] = DEFAULT_DELIMITERS,
+    with_file_name: bool = False,
 ) -> DataFrame:
     """Read text files whose delimiters and headers differ.
 
@@ -132,7 +133,9 @@ def read_delimited_grouped(
     groups: dict[tuple[str, str], list[str]] = {}
     for row in found:
         groups.setdefault((row["delimiter"], row["header"]), []).append(row["file_path"])
-    frames = [read_delimited(spark, files, sep=d) for (d, _), files in sorted(groups.items())]
+    frames = [
+        read_delimited(spark, files, sep=d, with_file_name=with_file_name) for (d, _), files in sorted(groups.items())
+    ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

@@ -138,3 +138,20 @@ def test_snake_and_clean_column_names(spark):
     df = spark.createDataFrame([(1, 2)], "`StdyPk` int, `Site/Number (x)` int")
     assert snake_case_columns(df).columns == ["stdy_pk", "site/number (x)"]
     assert sanitize_columns(df, upper=True).columns == ["STDYPK", "SITE_NUMBER_X"]
+
+
+def test_snapshot_load_of_mixed_text_files(spark, tmp_path):
+    import datetime as dt
+
+    from strata.plans.bronze import load_snapshots
+    from strata.session import unique_name
+
+    folder = str(tmp_path / "raw" / "unprocessed")
+    write(f"{folder}/visits_20240101.csv", "Site,Visit\n1,V1\n2,V2\n")
+    write(f"{folder}/visits_20240102.csv", "Visit;Site;Extra Note\nV3;3;late\n")
+    table = unique_name("snap")
+    out = load_snapshots(spark, folder, "visits", "csv", table, str(tmp_path / "t"), dt.datetime(2024, 1, 3))
+    got = sorted((r["SITE"], r["VISIT"], r["EXTRA_NOTE"], r["raw_filename"], r["raw_fileloaddate"]) for r in out.collect())
+    assert got == [("1", "V1", None, "visits_20240101.csv", "20240101"), ("2", "V2", None, "visits_20240101.csv", "20240101"),
+                   ("3", "V3", "late", "visits_20240102.csv", "20240102")]
+    assert os.listdir(tmp_path / "raw" / "processed" / "2024" / "01" / "03")
