@@ -11,42 +11,42 @@ from __future__ import annotations
 import argparse
 import os
 import sys
-from collections.abc import Callable
 
-if __package__ in (None, ""):
-    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from pyspark.sql import DataFrame, SparkSession  # noqa: E402
 
-from strata.plans import column_jobs, curation, quality_jobs, table_jobs  # noqa: E402
+def jobs() -> dict:
+    """Job names mapped to functions of (session, tables folder)."""
+    from strata.plans import column_jobs, curation, quality_jobs, table_jobs
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "curate-answers": curation.curate_answers_job,
-    "curate-forms": curation.curate_forms_job,
-    "latest-study-list": table_jobs.latest_study_list,
-    "latest-answers-per-study": table_jobs.latest_answers_per_study,
-    "study-name-standards": table_jobs.study_name_standards,
-    "current-event-documents": table_jobs.current_event_documents,
-    "queue-events": table_jobs.queue_events,
-    "current-marks": table_jobs.current_marks,
-    "file-marks": table_jobs.file_marks,
-    "new-source-files": table_jobs.new_source_files,
-    "pattern-recall-results": table_jobs.pattern_recall_results,
-    "scale-form-answers": table_jobs.scale_form_answers,
-    "pump-rates": table_jobs.pump_rates,
-    "file-load-dates": column_jobs.file_load_dates,
-    "question-labels": column_jobs.question_labels,
-    "raw-reconciliation": quality_jobs.raw_reconciliation_report,
-    "answers-grain-check": quality_jobs.answers_grain_check,
-    "lookup-census": quality_jobs.lookup_census,
-    "form-column-statistics": quality_jobs.form_column_statistics,
-    "answer-column-profile": quality_jobs.answer_column_profile,
-}
+    return {
+        "curate-answers": curation.curate_answers_job,
+        "curate-forms": curation.curate_forms_job,
+        "latest-study-list": table_jobs.latest_study_list,
+        "latest-answers-per-study": table_jobs.latest_answers_per_study,
+        "study-name-standards": table_jobs.study_name_standards,
+        "current-event-documents": table_jobs.current_event_documents,
+        "queue-events": table_jobs.queue_events,
+        "current-marks": table_jobs.current_marks,
+        "file-marks": table_jobs.file_marks,
+        "new-source-files": table_jobs.new_source_files,
+        "pattern-recall-results": table_jobs.pattern_recall_results,
+        "scale-form-answers": table_jobs.scale_form_answers,
+        "pump-rates": table_jobs.pump_rates,
+        "file-load-dates": column_jobs.file_load_dates,
+        "question-labels": column_jobs.question_labels,
+        "raw-reconciliation": quality_jobs.raw_reconciliation_report,
+        "answers-grain-check": quality_jobs.answers_grain_check,
+        "lookup-census": quality_jobs.lookup_census,
+        "form-column-statistics": quality_jobs.form_column_statistics,
+        "answer-column-profile": quality_jobs.answer_column_profile,
+    }
 
 
 def main(argv: list[str] | None = None) -> int:
+    from pyspark.sql import SparkSession
+
+    available = jobs()
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(available))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--out", help="folder to write the result to (printed when omitted)")
     parser.add_argument("--local", action="store_true", help="run on a local session")
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         spark = local_session()
     else:
         spark = SparkSession.builder.getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    result = available[args.job](spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
@@ -66,4 +66,6 @@ def main(argv: list[str] | None = None) -> int:
 
 
 if __name__ == "__main__":
+    # Run as a script (spark-submit strata/cli.py): make the package importable.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     raise SystemExit(main())
