@@ -154,3 +154,29 @@ def approx_column_profile(df: DataFrame, columns: list[str] | None = None, rsd:
 def change_status_counts(table: DataFrame, load_date: str = "raw_fileloaddate", status: str = "raw_changestatus") -> DataFrame:
     """How many rows of a keyed table each load date inserted ('I') or last updated ('U')."""
     return table.groupBy(load_date, status).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def compare_extracts(full: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """One row comparing a full extract with one rebuilt from incremental ones:
+    row counts, rows missing from the rebuilt extract, rows it holds that the
+    full one lacks, and 'Pass' when both are zero. Rows compare as whole
+    multisets (``exceptAll``)."""
+    cols = full.columns
+    missing = full.exceptAll(rebuilt.select(*cols))
+    extra = rebuilt.select(*cols).exceptAll(full)
+    parts = [
+        count_rows(full).select(F.lit("full").alias("__kind"), "n"),
+        count_rows(rebuilt).select(F.lit("rebuilt").alias("__kind"), "n"),
+        count_rows(missing).select(F.lit("missing").alias("__kind"), "n"),
+        count_rows(extra).select(F.lit("extra").alias("__kind"), "n"),
+    ]
+    stacked = reduce(DataFrame.unionByName, parts)
+    wide = stacked.groupBy().pivot("__kind", ["full", "rebuilt", "missing", "extra"]).agg(F.max("n"))
+    result = F.when((F.col("missing") == 0) & (F.col("extra") == 0), F.lit("Pass")).otherwise(F.lit("Fail"))
+    return wide.select(
+        F.col("full").alias("full_rows"),
+        F.col("rebuilt").alias("rebuilt_rows"),
+        F.col("missing").alias("missing_rows"),
+        F.col("extra").alias("extra_rows"),
+        result.alias("result"),
+    )
