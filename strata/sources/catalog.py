@@ -25,6 +25,35 @@ def version_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def register_table(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, list[str]] | None = None,
+) -> None:
+    """Register an existing version folder as table ``name`` (schema read from its files).
+
+    Tables live in the session's catalog; with a persistent metastore they
+    outlive the application, otherwise a new application re-registers the
+    newest version folder with this before loading into it again.
+    """
+    schema = spark.read.parquet(location).schema
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    clauses = ""
+    if partition_by:
+        clauses += f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})"
+    if bucket_by:
+        n, keys = bucket_by
+        cols = ", ".join(f"`{k}`" for k in keys)
+        clauses += f" CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {n} BUCKETS"
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"CREATE TABLE {_quote(name)} ({ddl}) USING parquet{clauses} LOCATION '{location}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

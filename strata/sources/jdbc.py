@@ -28,7 +28,10 @@ def extract_jdbc(
 
     With ``partition_column`` the read is split into ``num_partitions``
     ranges between the column's least and greatest values (every row is read
-    exactly once: the first and last ranges are open-ended).
+    exactly once: the first and last ranges are open-ended). Filters applied
+    to the result, such as the high-water-mark filter of
+    :func:`strata.operators.incremental.extract_incremental`, are pushed into
+    each range's source query by Spark.
     """
     props = dict(properties or {})
     base = (

@@ -276,3 +276,18 @@ def test_upsert_needs_an_order_for_repeated_keys(spark):
         M.upsert(source, None, ["k"], NOW)
     out = M.upsert(source, None, ["k"], NOW, order_by=[F.col("seq").desc()]).collect()
     assert [(r["k"], r["v"]) for r in out] == [(1, "b")]
+
+
+def test_register_table_recovers_a_bucketed_version(spark, tmp_path):
+    from strata.session import unique_name
+    from strata.sources.catalog import register_table, table_location, write_table
+
+    name = unique_name("reg_t")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_table(spark, name, df, str(tmp_path), bucket_by=(4, ["k"]))
+    location = table_location(spark, name)
+    other = unique_name("reg_again")
+    register_table(spark, other, location, bucket_by=(4, ["k"]))
+    assert sorted(spark.table(other).collect()) == [(1, "a"), (2, "b")]
+    plan = spark.table(other).groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
