@@ -21,13 +21,20 @@ from strata.functions.names import check_unique, sanitize_name
 from strata.functions.values import surrogate_key
 from strata.operators.merge import BRONZE_STAMPS, dedupe_latest, upsert_versions
 from strata.operators.schema import LINEAGE_COLUMNS, new_columns, sync_columns
-from strata.sources.catalog import add_columns, replace_partitions, table_exists, write_table
+from strata.sources.catalog import (
+    add_columns,
+    buckets_for,
+    replace_partitions,
+    table_buckets,
+    table_exists,
+    write_table,
+)
 from strata.sources.files import move_files
 from strata.sources.readers import read_delimited_grouped
 from strata.sources.workbooks import read_xlsx
 
 
-# Buckets of a keyed bronze table when the caller does not choose a count.
+# Buckets of a keyed bronze table created by a stream, when the caller does not choose a count.
 DEFAULT_KEY_BUCKETS = 16
 
 
@@ -36,6 +43,7 @@ class LandedFile:
     name: str
     path: str
     is_dir: bool = False
+    size: int = 0
 
 
 def list_landed(spark: SparkSession, folder: str) -> list[LandedFile]:
@@ -50,7 +58,9 @@ def list_landed(spark: SparkSession, folder: str) -> list[LandedFile]:
         name = st.getPath().getName()
         if name.startswith((".", "_")):
             continue
-        out.append(LandedFile(name, st.getPath().toString(), bool(st.isDirectory())))
+        is_dir = bool(st.isDirectory())
+        size = int(fs.getContentSummary(st.getPath()).getLength()) if is_dir else int(st.getLen())
+        out.append(LandedFile(name, st.getPath().toString(), is_dir, size))
     return sorted(out, key=lambda f: f.name)
 
 
@@ -191,7 +201,7 @@ def load_keyed(
     root: str,
     now: _dt.datetime,
     archive: bool = True,
-    buckets: int | None = DEFAULT_KEY_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load every matching landed file into a keyed bronze table (upsert, never delete).
 
@@ -199,14 +209,18 @@ def load_keyed(
     key ends with the values of the last file that carried it, and its file
     name and load date name the file that last changed it.
 
-    The table is stored in ``buckets`` buckets on its keys, so each later load
-    shuffles only its own batch: the merge join reads the table in place.
-    Size the bucket count so one bucket of the table fits a task (for example
-    a few thousand buckets for tens of terabytes).
+    The table is stored bucketed on its keys, so each later load shuffles
+    only its own batch: the merge join reads the table in place. An existing
+    table keeps its bucket count; a new one gets ``buckets`` or, by default,
+    about one bucket per 256 MB of the first batch.
     """
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
     if files:
+        if table_exists(spark, table):
+            buckets = table_buckets(spark, table)
+        elif not buckets:
+            buckets = buckets_for(sum(f.size for f in files))
         rows = read_landed(spark, files, fmt, folder, listed)
         merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
         write_table(spark, table, merged, root, bucket_by=(buckets, keys) if buckets else None)

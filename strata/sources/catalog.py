@@ -54,6 +54,21 @@ def register_table(
     spark.catalog.refreshTable(name)
 
 
+def table_buckets(spark: SparkSession, name: str) -> int | None:
+    """The bucket count of a bucketed table, or None."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Num Buckets'").collect()
+    return int(rows[0]["data_type"]) if rows else None
+
+
+def buckets_for(total_bytes: int, bytes_per_bucket: int = 256 << 20, least: int = 16, most: int = 1 << 16) -> int:
+    """A power-of-two bucket count giving about ``bytes_per_bucket`` of input per bucket."""
+    wanted = max(least, -(-total_bytes // bytes_per_bucket))
+    n = 1
+    while n < wanted:
+        n <<= 1
+    return min(n, most)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.dates import decode_uri_path
 from strata.plans.bronze import DEFAULT_KEY_BUCKETS, LandedFile, archive_loaded, landed_name_column, merge_keyed_batch
-from strata.sources.catalog import write_table
+from strata.sources.catalog import table_buckets, table_exists, write_table
 
 
 def _utc_now() -> _dt.datetime:
@@ -43,7 +43,8 @@ def start_landing_stream(
 ) -> StreamingQuery:
     """Start loading every parquet file arriving in ``folder`` into ``table``.
 
-    Rows with a NULL key are rejected. Loaded files move to
+    Rows with a NULL key are rejected. A new table gets ``buckets`` buckets on
+    its keys; an existing one keeps its own count. Loaded files move to
     ``processed/yyyy/MM/dd`` after their batch was written. With
     ``available_now`` the query stops once everything present was loaded.
     """
@@ -63,10 +64,10 @@ def start_landing_stream(
         if not paths:
             batch.unpersist()
             return
-        merged = merge_keyed_batch(
-            batch.sparkSession, batch.drop("__path"), table, keys, order_within_file, now, partitions=buckets
-        )
-        write_table(batch.sparkSession, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
+        session = batch.sparkSession
+        n = table_buckets(session, table) if table_exists(session, table) else buckets
+        merged = merge_keyed_batch(session, batch.drop("__path"), table, keys, order_within_file, now, partitions=n)
+        write_table(session, table, merged, root, bucket_by=(n, keys) if n else None)
         batch.unpersist()
         if archive:
             files = [LandedFile(p.rsplit("/", 1)[-1], p) for p in paths]

@@ -291,3 +291,11 @@ def test_register_table_recovers_a_bucketed_version(spark, tmp_path):
     assert sorted(spark.table(other).collect()) == [(1, "a"), (2, "b")]
     plan = spark.table(other).groupBy("k").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_bucket_counts_follow_the_data():
+    from strata.sources.catalog import buckets_for
+
+    assert buckets_for(0) == 16
+    assert buckets_for(10 << 30) == 64
+    assert buckets_for(100 << 40) == 1 << 16
