@@ -245,16 +245,18 @@ def load_snapshots(
     The table is partitioned by file name; a run writes its files' rows to a
     new folder and points exactly those partitions at it, so reloading a file
     replaces its rows while other files' partitions are untouched and nothing
-    is deleted. Rows are shuffled by file first, so each file's rows land in
-    one compact parquet file per load. Files without columns are archived as
-    done without loading.
+    is deleted. Rows are rebalanced by file first, so each file's rows land in
+    few compact parquet files per load, and a very large file is split over
+    several tasks. Files without columns are archived as done without loading.
     """
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
     if not files:
         return spark.table(table)
     rows = read_landed(spark, files, fmt, folder, listed)
-    batch = with_lineage(rows, now).repartition("raw_filename")
+    # Rows of a file land together; adaptive execution splits a file holding
+    # a large share of the batch over several tasks and merges small ones.
+    batch = with_lineage(rows, now).hint("rebalance", "raw_filename")
     if len([c for c in batch.columns if c not in LINEAGE_COLUMNS]) == 0:
         if archive:
             archive_loaded(spark, files, now.date())
