@@ -96,13 +96,43 @@ def archive_loaded(spark: SparkSession, files: list[LandedFile], run_date: _dt.d
     move_files(spark, moves)
 
 
-def scan_paths(files: list[LandedFile], folder: str | None, listed: list[LandedFile] | None) -> list[str]:
-    """Paths to hand to one scan: the folder itself when every entry in it is a
-    selected plain file (one listing instead of one lookup per file), else the
-    selected files."""
-    if folder and listed is not None and len(listed) == len(files) and not any(f.is_dir for f in listed):
-        return [folder]
-    return [f.path for f in files]
+def name_glob(prefix: str, fmt: str) -> str:
+    """A file-name glob matching ``<prefix>*.<fmt>`` in any letter case."""
+
+    def chars(text: str) -> str:
+        out = []
+        for ch in text:
+            if ch.isalpha():
+                out.append(f"[{ch.lower()}{ch.upper()}]")
+            elif ch in "*?[]{}\\":
+                out.append("\\" + ch)
+            else:
+                out.append(ch)
+        return "".join(out)
+
+    return f"{chars(prefix)}*.{chars(fmt)}"
+
+
+def scan_paths(
+    files: list[LandedFile],
+    folder: str | None,
+    listed: list[LandedFile] | None,
+    prefix: str | None = None,
+    fmt: str | None = None,
+) -> tuple[list[str], str | None]:
+    """Paths (and a file-name glob) for one scan of the selected files.
+
+    When the folder holds only plain files, the folder itself is scanned (one
+    listing instead of one lookup per file), filtered by a case-insensitive
+    glob unless every file was selected; otherwise the selected paths are
+    listed one by one.
+    """
+    if folder and listed is not None and not any(f.is_dir for f in listed):
+        if len(listed) == len(files):
+            return [folder], None
+        if prefix is not None and fmt is not None:
+            return [folder], name_glob(prefix, fmt)
+    return [f.path for f in files], None
 
 
 def read_landed(
@@ -111,15 +141,20 @@ def read_landed(
     fmt: str,
     folder: str | None = None,
     listed: list[LandedFile] | None = None,
+    prefix: str | None = None,
 ) -> DataFrame:
     """Rows of all files in one scan, with the landed file's name in ``__file``."""
-    paths = scan_paths(files, folder, listed)
+    paths, glob = scan_paths(files, folder, listed, prefix, fmt)
     fmt = fmt.lower()
     if fmt == "parquet":
-        df = spark.read.option("mergeSchema", True).parquet(*paths)
+        reader = spark.read.option("mergeSchema", True)
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
+        df = reader.parquet(*paths)
         names = [sanitize_name(c) for c in df.columns]
         check_unique(names)
         return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names)], landed_name_column().alias("__file"))
+    paths = [f.path for f in files] if glob else paths
     if fmt in ("csv", "txt"):
         # Files may differ in delimiter and header: each group is one scan.
         df = read_delimited_grouped(spark, paths, with_file_name=True)
@@ -221,7 +256,7 @@ def load_keyed(
             buckets = table_buckets(spark, table)
         elif not buckets:
             buckets = buckets_for(sum(f.size for f in files))
-        rows = read_landed(spark, files, fmt, folder, listed)
+        rows = read_landed(spark, files, fmt, folder, listed, prefix)
         merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
         write_table(spark, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
         if archive:
@@ -253,7 +288,7 @@ def load_snapshots(
     files = matching_files(listed, prefix, fmt)
     if not files:
         return spark.table(table)
-    rows = read_landed(spark, files, fmt, folder, listed)
+    rows = read_landed(spark, files, fmt, folder, listed, prefix)
     # Rows of a file land together; adaptive execution splits a file holding
     # a large share of the batch over several tasks and merges small ones.
     batch = with_lineage(rows, now).hint("rebalance", "raw_filename")
@@ -276,4 +311,4 @@ def read_with_lineage(spark: SparkSession, folder: str, fmt: str, now: _dt.datet
     """Rows of every matching landed file with the six lineage columns added."""
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
-    return with_lineage(read_landed(spark, files, fmt, folder, listed), now)
+    return with_lineage(read_landed(spark, files, fmt, folder, listed, prefix), now)

@@ -155,3 +155,26 @@ def test_snapshot_load_of_mixed_text_files(spark, tmp_path):
     assert got == [("1", "V1", None, "visits_20240101.csv", "20240101"), ("2", "V2", None, "visits_20240101.csv", "20240101"),
                    ("3", "V3", "late", "visits_20240102.csv", "20240102")]
     assert os.listdir(tmp_path / "raw" / "processed" / "2024" / "01" / "03")
+
+
+def test_keyed_load_selects_files_by_prefix_in_any_case(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.plans.bronze import load_keyed, name_glob
+    from strata.session import unique_name
+
+    assert name_glob("ab 1", "csv") == "[aA][bB] 1*.[cC][sS][vV]"
+    folder = tmp_path / "raw" / "unprocessed"
+    spark.createDataFrame([(1, "a")], "k int, v string").coalesce(1).write.parquet(str(tmp_path / "s1"))
+    spark.createDataFrame([(2, "b")], "k int, v string").coalesce(1).write.parquet(str(tmp_path / "s2"))
+    folder.mkdir(parents=True)
+    for src, name in [("s1", "Orders_20240101.PARQUET"), ("s2", "other_20240101.parquet")]:
+        part = [f for f in os.listdir(tmp_path / src) if f.startswith("part-")][0]
+        os.replace(tmp_path / src / part, folder / name)
+    table = unique_name("prefix_t")
+    out = load_keyed(spark, str(folder), "orders", "parquet", table, ["k"], [F.col("v").desc()],
+                     str(tmp_path / "t"), dt.datetime(2024, 1, 2))
+    assert [(r["k"], r["raw_filename"]) for r in out.collect()] == [(1, "Orders_20240101.PARQUET")]
+    assert sorted(os.listdir(folder)) == ["other_20240101.parquet"]
