@@ -299,3 +299,24 @@ def test_bucket_counts_follow_the_data():
     assert buckets_for(0) == 16
     assert buckets_for(10 << 30) == 64
     assert buckets_for(100 << 40) == 1 << 16
+
+
+def test_keyed_merge_shuffles_only_the_batch(spark, tmp_path):
+    from strata.plans.bronze import merge_keyed_batch
+    from strata.session import unique_name
+    from strata.sources.catalog import write_table
+
+    table = unique_name("bucket_merge")
+    first = spark.createDataFrame([(i, f"v{i}", "f_20240101.parquet") for i in range(50)], "k bigint, v string, __file string")
+    order = [F.col("v").desc()]
+    write_table(spark, table, merge_keyed_batch(spark, first, table, ["k"], order, NOW, partitions=8),
+                str(tmp_path), bucket_by=(8, ["k"]))
+    second = spark.createDataFrame([(i, f"w{i}", "f_20240102.parquet") for i in range(40, 60)], "k bigint, v string, __file string")
+    merged = merge_keyed_batch(spark, second, table, ["k"], order, NOW, partitions=8)
+    plan = merged._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = [line for line in plan.splitlines() if line.strip().startswith("(") and ") Exchange" in line]
+    assert len(exchanges) == 1, exchanges
+    assert "Bucketed: true" in plan
+    got = {r["k"]: (r["v"], r["raw_changestatus"]) for r in merged.collect()}
+    assert got[10] == ("v10", "I") and got[45] == ("w45", "U") and got[55] == ("w55", "I")
