@@ -78,7 +78,21 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+def _same_shape(spark: SparkSession, name: str, schema: T.StructType, partition_by: list[str]) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    current = spark.table(name).schema
+    same_fields = [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    return same_fields and parts == list(partition_by)
+
+
 def _register(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: list[str]) -> None:
+    if _same_shape(spark, name, schema, partition_by) and not partition_by:
+        # Same columns: move the table to the new folder in one catalog update,
+        # so readers never find it missing.
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        return
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
@@ -136,8 +150,14 @@ def _write_bucketed(spark: SparkSession, name: str, df: DataFrame, path: str, bu
         .sortBy(*keys)
         .saveAsTable(staged)
     )
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"ALTER TABLE {_quote(staged)} RENAME TO {_quote(name)}")
+    if _same_shape(spark, name, spark.table(staged).schema, []) and table_buckets(spark, name) == n:
+        # Same columns and buckets: repoint the table and forget the staging entry
+        # (an external table, so its files stay).
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+        spark.sql(f"DROP TABLE {_quote(staged)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.sql(f"ALTER TABLE {_quote(staged)} RENAME TO {_quote(name)}")
     spark.catalog.refreshTable(name)
     return path
 
