@@ -65,3 +65,28 @@ def test_incremental_extracts_add_up(spark, minutes, mark_minute):
     dated = {i for i, m in enumerate(minutes) if m is not None}
     assert above | rest == dated and not above & rest
     assert above == {i for i, m in enumerate(minutes) if m is not None and m > mark_minute}
+
+
+def blank_equal(a, b, blank):
+    a = blank if a is None else a
+    b = blank if b is None else b
+    return a == b
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-2, 2)), st.one_of(st.none(), st.integers(-2, 2)),
+                          st.one_of(st.none(), st.sampled_from(["", " ", "a"])),
+                          st.one_of(st.none(), st.sampled_from(["", " ", "a"]))), min_size=1, max_size=60))
+def test_blank_aware_comparison(spark, rows):
+    from pyspark.sql import types as T
+
+    from strata.operators.merge import values_equal
+
+    df = spark.createDataFrame(rows, "i1 int, i2 int, s1 string, s2 string")
+    got = df.select(
+        values_equal(F.col("i1"), F.col("i2"), T.IntegerType()),
+        values_equal(F.col("i1").cast("bigint"), F.col("i2").cast("bigint"), T.LongType()),
+        values_equal(F.col("s1"), F.col("s2"), T.StringType()),
+    ).collect()
+    want = [(blank_equal(a, b, 0), a == b, blank_equal(c, d, "")) for a, b, c, d in rows]
+    assert [tuple(r) for r in got] == want
