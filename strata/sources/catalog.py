@@ -207,7 +207,13 @@ def replace_partitions(spark: SparkSession, name: str, df: DataFrame, root: str,
 
 
 def add_columns(spark: SparkSession, name: str, fields: list[T.StructField]) -> None:
-    """Widen a table; rows written earlier read NULL in the new columns."""
+    """Widen a table; rows written earlier read NULL in the new columns.
+
+    Columns the table already has (names compared ignoring case) are left
+    alone, so adding an existing column does nothing.
+    """
+    have = {c.lower() for c in spark.table(name).columns}
+    fields = [f for f in fields if f.name.lower() not in have]
     if not fields:
         return
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)

@@ -320,3 +320,15 @@ def test_keyed_merge_shuffles_only_the_batch(spark, tmp_path):
     assert "Bucketed: true" in plan
     got = {r["k"]: (r["v"], r["raw_changestatus"]) for r in merged.collect()}
     assert got[10] == ("v10", "I") and got[45] == ("w45", "U") and got[55] == ("w55", "I")
+
+
+def test_add_columns_skips_existing(spark, tmp_path):
+    from strata.session import unique_name
+    from strata.sources.catalog import add_columns, write_table
+
+    name = unique_name("widen")
+    write_table(spark, name, spark.createDataFrame([(1, "t")], "id int, test string"), str(tmp_path))
+    add_columns(spark, name, [T.StructField("testing", T.StringType()), T.StructField("TEST", T.StringType())])
+    add_columns(spark, name, [T.StructField("testing", T.StringType())])
+    assert spark.table(name).columns == ["id", "test", "testing"]
+    assert spark.table(name).collect() == [(1, "t", None)]
