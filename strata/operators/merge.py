@@ -135,6 +135,7 @@ def upsert(
     null_keys: str = "reject",
     order_by: list[Column] | None = None,
     check_unique: bool = True,
+    generated: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Type-1 upsert: update changed rows, insert new keys, never delete.
 
@@ -150,11 +151,14 @@ def upsert(
     insert-time and update-time columns (None for none). With
     ``null_keys='reject'`` source rows with a NULL key are dropped; with
     ``'insert'`` they are inserted, as a plain '=' merge would.
+    ``generated`` columns are never compared or copied; their expressions
+    (over the merged row) are evaluated after the merge.
     """
     update_add = update_add or {}
     insert_add = insert_add or {}
+    generated = generated or {}
     stamp_names = stamps.names if stamps else ()
-    src = source
+    src = source.drop(*[c for c in generated if c in source.columns])
     if null_keys == "reject":
         for k in keys:
             src = src.where(F.col(k).isNotNull())
@@ -176,10 +180,10 @@ def upsert(
             out = out.withColumns(
                 {stamps.status: F.lit("I"), stamps.inserted: now_lit, stamps.updated: F.lit(None).cast("timestamp")}
             )
-        return out
+        return out.withColumns(generated) if generated else out
 
     types = {f.name: f.dataType for f in src.schema.fields}
-    managed = set(keys) | set(ignore) | set(update_add) | set(insert_add) | set(stamp_names)
+    managed = set(keys) | set(ignore) | set(update_add) | set(insert_add) | set(stamp_names) | set(generated)
     compared = [c for c in src.columns if c not in managed and c in target.columns]
     s = src.withColumn("__s", F.lit(True)).alias("s")
     t = target.withColumn("__t", F.lit(True)).alias("t")
@@ -215,7 +219,8 @@ def upsert(
     for c in src.columns:
         if c not in target.columns and c not in stamp_names:
             cols.append(F.when(is_insert | is_update, F.col(f"s.`{c}`")).alias(c))
-    return j.select(*cols)
+    merged = j.select(*cols)
+    return merged.withColumns(generated) if generated else merged
 
 
 def upsert_versions(

@@ -332,3 +332,12 @@ def test_add_columns_skips_existing(spark, tmp_path):
     add_columns(spark, name, [T.StructField("testing", T.StringType())])
     assert spark.table(name).columns == ["id", "test", "testing"]
     assert spark.table(name).collect() == [(1, "t", None)]
+
+
+def test_upsert_recomputes_generated_columns(spark):
+    target = M.upsert(spark.createDataFrame([(1, "a")], "k int, v string"), None, ["k"], NOW,
+                      generated={"v_len": F.length("v")})
+    source = spark.createDataFrame([(1, "abc", 99), (2, "de", 99)], "k int, v string, v_len int")
+    out = {r["k"]: r for r in M.upsert(source, target, ["k"], NOW, generated={"v_len": F.length("v")}).collect()}
+    assert (out[1]["v"], out[1]["v_len"], out[1]["change_status"]) == ("abc", 3, "U")
+    assert (out[2]["v_len"], out[2]["change_status"]) == (2, "I")
