@@ -51,7 +51,14 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_text_of(si) for si in root.findall("m:si", _NS)]
+
+
+def _text_of(item) -> str:
+    """Text of a string item: its own text or its rich-text runs, not phonetic hints."""
+    parts = [t.text or "" for t in item.findall("m:t", _NS)]
+    parts += [t.text or "" for t in item.findall("m:r/m:t", _NS)]
+    return "".join(parts)
 
 
 def iter_sheet_rows(content: bytes, header_only: bool = False) -> Iterator[list[str | None]]:
@@ -74,7 +81,8 @@ def iter_sheet_rows(content: bytes, header_only: bool = False) -> Iterator[list[
                     idx = _col_index(ref) if ref else i
                     kind = c.get("t")
                     if kind == "inlineStr":
-                        value = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                        inline = c.find("m:is", _NS)
+                        value = _text_of(inline) if inline is not None else None
                     else:
                         v = c.find("m:v", _NS)
                         raw = v.text if v is not None else None
