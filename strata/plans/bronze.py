@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.dates import decode_uri_path, filename_load_date
 from strata.functions.names import check_unique, sanitize_name
@@ -30,7 +31,7 @@ from strata.sources.catalog import (
     write_table,
 )
 from strata.sources.files import move_files
-from strata.sources.readers import read_delimited_grouped
+from strata.sources.readers import read_delimited_grouped, read_json
 from strata.sources.workbooks import read_xlsx
 
 
@@ -142,8 +143,13 @@ def read_landed(
     folder: str | None = None,
     listed: list[LandedFile] | None = None,
     prefix: str | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """Rows of all files in one scan, with the landed file's name in ``__file``."""
+    """Rows of all files in one scan, with the landed file's name in ``__file``.
+
+    JSON files are read with ``schema`` when given (lines that are not valid
+    JSON are left out); without one Spark infers it, which costs a pass.
+    """
     paths, glob = scan_paths(files, folder, listed, prefix, fmt)
     fmt = fmt.lower()
     if fmt == "parquet":
@@ -162,6 +168,8 @@ def read_landed(
     if fmt == "xlsx":
         return read_xlsx(spark, paths).withColumnRenamed("file_name", "__file")
     if fmt == "json":
+        if schema is not None:
+            return read_json(spark, paths, schema, with_file_name=True).withColumnRenamed("file_name", "__file")
         return spark.read.json(paths).withColumn("__file", landed_name_column())
     raise ValueError(f"unsupported landing format {fmt!r}")
 
@@ -237,6 +245,7 @@ def load_keyed(
     now: _dt.datetime,
     archive: bool = True,
     buckets: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Load every matching landed file into a keyed bronze table (upsert, never delete).
 
@@ -256,7 +265,7 @@ def load_keyed(
             buckets = table_buckets(spark, table)
         elif not buckets:
             buckets = buckets_for(sum(f.size for f in files))
-        rows = read_landed(spark, files, fmt, folder, listed, prefix)
+        rows = read_landed(spark, files, fmt, folder, listed, prefix, schema)
         merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
         write_table(spark, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
         if archive:
@@ -273,6 +282,7 @@ def load_snapshots(
     root: str,
     now: _dt.datetime,
     archive: bool = True,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Load every matching landed file into a snapshot table holding one copy of
     each file's rows.
@@ -288,7 +298,7 @@ def load_snapshots(
     files = matching_files(listed, prefix, fmt)
     if not files:
         return spark.table(table)
-    rows = read_landed(spark, files, fmt, folder, listed, prefix)
+    rows = read_landed(spark, files, fmt, folder, listed, prefix, schema)
     # Rows of a file land together; adaptive execution splits a file holding
     # a large share of the batch over several tasks and merges small ones.
     batch = with_lineage(rows, now).hint("rebalance", "raw_filename")

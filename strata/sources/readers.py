@@ -151,7 +151,7 @@ def read_parquet(spark: SparkSession, paths: list[str], with_file_name: bool = F
     return df.select(*cols)
 
 
-def read_json(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+def read_json(spark: SparkSession, paths: list[str], schema: T.StructType, with_file_name: bool = False) -> DataFrame:
     """Read line-delimited JSON with a given schema; lines that are not valid
     JSON are left out. Keys match exactly (case-sensitive); top-level names
     are cleaned.
@@ -162,7 +162,9 @@ def read_json(spark: SparkSession, paths: list[str], schema: T.StructType) -> Da
     """
     lines = spark.read.text(paths)
     valid = lines.where(F.try_parse_json("value").isNotNull())
-    parsed = valid.select(F.from_json("value", schema).alias("j")).select("j.*")
+    extra = [decode_uri_path(F.col("_metadata.file_name")).alias("file_name")] if with_file_name else []
+    parsed = valid.select(F.from_json("value", schema).alias("j"), *extra)
+    parsed = parsed.select("j.*", *(["file_name"] if with_file_name else []))
     names = [sanitize_name(c) for c in parsed.columns]
     check_unique(names)
     return parsed.toDF(*names)

@@ -178,3 +178,22 @@ def test_keyed_load_selects_files_by_prefix_in_any_case(spark, tmp_path):
                      str(tmp_path / "t"), dt.datetime(2024, 1, 2))
     assert [(r["k"], r["raw_filename"]) for r in out.collect()] == [(1, "Orders_20240101.PARQUET")]
     assert sorted(os.listdir(folder)) == ["other_20240101.parquet"]
+
+
+def test_keyed_load_of_json_events_with_a_schema(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.plans.bronze import load_keyed
+    from strata.session import unique_name
+
+    folder = str(tmp_path / "raw" / "unprocessed")
+    # Made-up event lines for the test; the third line is cut off on purpose.
+    write(f"{folder}/events_20240101.json", '{"id": "a", "n": 1}\n{"id": "b", "n": 2}\n{"id": "c", "n"\n')
+    write(f"{folder}/events_20240102.json", '{"id": "a", "n": 5}\n')
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    out = load_keyed(spark, folder, "events", "json", unique_name("ev"), ["id"], [F.col("n").desc()],
+                     str(tmp_path / "t"), dt.datetime(2024, 1, 3), schema=schema)
+    got = {r["id"]: (r["n"], r["raw_filename"], r["raw_changestatus"]) for r in out.collect()}
+    assert got == {"a": (5, "events_20240102.json", "U"), "b": (2, "events_20240101.json", "I")}
