@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import format_mark
@@ -53,13 +53,16 @@ def next_log_rows(
     """Mark-log rows to append for ``marks`` (``file_name``, ``incremental_value``).
 
     ``log_pk`` continues from the log's greatest key, numbered in ``order_by``
-    order. The greatest key is one value read back to the driver; the marks of
-    a run are one row per landed file, so ranking them in one window is cheap.
+    order. The greatest key is one value read back to the driver. The marks
+    are numbered as one group (see :func:`strata.operators.reshape.group_ordinal`),
+    which stays a single small window for the usual one row per landed file
+    and spreads over many tasks for very many marks.
     """
+    from strata.operators.reshape import group_ordinal
+
     base = log.agg(F.max("log_pk")).first()[0] or 0
-    numbered = marks.where(F.col("incremental_value").isNotNull()).withColumn(
-        "__n", F.row_number().over(Window.orderBy(order_by))
-    )
+    present = marks.where(F.col("incremental_value").isNotNull()).withColumn("__all", F.lit(1))
+    numbered = group_ordinal(present, ["__all"], [F.col(order_by).asc()], out="__n")
     return numbered.select(
         (F.lit(base) + F.col("__n")).cast("bigint").alias("log_pk"),
         F.lit(source_system).alias("source_system"),
