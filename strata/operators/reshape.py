@@ -207,10 +207,10 @@ def pivot_latest_answers(
     rows = rows.withColumns(instance).withColumn("__q", sanitize_label(F.lower(F.col(question))))
     keys = list(instance)
     best = keep_best_row(rows, [*keys, "__q"], newest_first, drop_null_keys=False)
-    raw = sorted({r[question] for r in rows.select(question).distinct().collect()})
-    cleaned = sorted({r["__q"] for r in rows.select("__q").distinct().collect()})
+    pairs = rows.select(question, "__q").distinct().collect()
+    cleaned = sorted({r["__q"] for r in pairs})
     check_unique([str(x) for x in cleaned], "question")
-    if len(cleaned) != len({str(x).lower() for x in raw}):
+    if len(cleaned) != len({str(r[question]).lower() for r in pairs}):
         raise ValueError("question codes collide after cleaning")
     return best.groupBy(*keys).pivot("__q", cleaned).agg(F.first(answer))
 

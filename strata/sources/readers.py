@@ -93,7 +93,9 @@ def read_delimited(
     """Read delimited text files with a header row into string columns.
 
     Empty fields read NULL; other values are kept exactly as written (no
-    trimming). Names are upper-cased and cleaned; a header that appears twice
+    trimming). ``multiline`` allows quoted line breaks inside values but makes
+    each file one task; turn it off for large single-line exports so Spark can
+    split them. Names are upper-cased and cleaned; a header that appears twice
     gets its 0-based position appended (Spark does this while reading), so
     both copies survive. All files must share the header; see
     :func:`read_delimited_grouped` for mixed headers.
