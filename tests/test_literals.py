@@ -341,3 +341,24 @@ def test_upsert_recomputes_generated_columns(spark):
     out = {r["k"]: r for r in M.upsert(source, target, ["k"], NOW, generated={"v_len": F.length("v")}).collect()}
     assert (out[1]["v"], out[1]["v_len"], out[1]["change_status"]) == ("abc", 3, "U")
     assert (out[2]["v_len"], out[2]["change_status"]) == (2, "I")
+
+
+def test_archive_names(spark):
+    from strata.operators.archiving import archive_columns
+
+    paths = [
+        "raw/reports/unprocessed/Form Status Report 20240105.xlsx",
+        "raw/reports/unprocessed/bundle.v2.zip",
+        "raw/reports/unprocessed/notes",
+        "raw/reports/unprocessed/.hidden",
+    ]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = {r["path"]: (r["new_name"], r["archived_path"], r["archived_load_date"])
+           for r in archive_columns(df, "path", _dt.date(2024, 7, 1), True).collect()}
+    assert got[paths[0]] == ("Form Status Report 20240105_20240701.xlsx",
+                             "raw/reports/processed/2024/07/01/Form Status Report 20240105_20240701.xlsx", "20240701")
+    assert got[paths[1]][0] == "bundle_20240701.zip"
+    assert got[paths[2]][0] == "notes_20240701"
+    assert got[paths[3]][0] == "_20240701.hidden"
+    kept = {r["path"]: r["new_name"] for r in archive_columns(df, "path", _dt.date(2024, 7, 1), False).collect()}
+    assert kept[paths[1]] == "bundle.v2.zip"
