@@ -60,3 +60,29 @@ def mirror_products_into(
     out = mirror_multi_source(sources, target, now, keys, renames=renames)
     write_table(spark, table, out, root, bucket_by=(n, list(keys)))
     return spark.table(table)
+
+
+def upsert_into(
+    spark: SparkSession,
+    source: DataFrame,
+    table: str,
+    root: str,
+    now: _dt.datetime,
+    keys: list[str],
+    ignore: tuple[str, ...] = (),
+    order_by: list[Column] | None = None,
+    buckets: int | None = None,
+    **options,
+) -> DataFrame:
+    """Type-1 upsert of ``source`` into ``table`` (created on the first run) and return it.
+
+    ``options`` are passed to :func:`strata.operators.merge.upsert` (added,
+    generated columns, stamps, NULL-key handling).
+    """
+    from strata.operators.merge import upsert
+
+    target = spark.table(table) if table_exists(spark, table) else None
+    n = _buckets(spark, table, buckets)
+    out = upsert(source, target, keys, now, ignore=ignore, order_by=order_by, **options)
+    write_table(spark, table, out, root, bucket_by=(n, keys))
+    return spark.table(table)
