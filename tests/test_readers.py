@@ -197,3 +197,36 @@ def test_keyed_load_of_json_events_with_a_schema(spark, tmp_path):
                      str(tmp_path / "t"), dt.datetime(2024, 1, 3), schema=schema)
     got = {r["id"]: (r["n"], r["raw_filename"], r["raw_changestatus"]) for r in out.collect()}
     assert got == {"a": (5, "events_20240102.json", "U"), "b": (2, "events_20240101.json", "I")}
+
+
+def test_keyed_load_widens_a_bucketed_table(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.plans.bronze import load_keyed
+    from strata.session import unique_name
+    from strata.sources.catalog import table_buckets
+
+    folder = tmp_path / "raw" / "unprocessed"
+    folder.mkdir(parents=True)
+
+    def land(rows, schema, name):
+        src = tmp_path / f"s_{name}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src))
+        part = [f for f in os.listdir(src) if f.startswith("part-")][0]
+        os.replace(src / part, folder / name)
+
+    table = unique_name("widen_keyed")
+    land([(1, "a"), (2, "b")], "k bigint, v string", "t_20240101.parquet")
+    load_keyed(spark, str(folder), "t", "parquet", table, ["k"], [F.col("v").desc()], str(tmp_path / "t"),
+               dt.datetime(2024, 1, 1), buckets=4)
+    land([(2, "b", "new"), (3, "c", None)], "k bigint, v string, note string", "t_20240102.parquet")
+    out = load_keyed(spark, str(folder), "t", "parquet", table, ["k"], [F.col("v").desc()], str(tmp_path / "t"),
+                     dt.datetime(2024, 1, 2))
+    # New columns follow the table's own columns, lineage included.
+    assert out.columns[:3] == ["k", "v", "raw_pk"] and out.columns[-1] == "note"
+    assert table_buckets(spark, table) == 4
+    got = {r["k"]: (r["v"], r["note"], r["raw_changestatus"], r["raw_filename"]) for r in out.collect()}
+    assert got == {1: ("a", None, "I", "t_20240101.parquet"), 2: ("b", "new", "U", "t_20240102.parquet"),
+                   3: ("c", None, "I", "t_20240102.parquet")}
