@@ -362,3 +362,11 @@ def test_archive_names(spark):
     assert got[paths[3]][0] == "_20240701.hidden"
     kept = {r["path"]: r["new_name"] for r in archive_columns(df, "path", _dt.date(2024, 7, 1), False).collect()}
     assert kept[paths[1]] == "bundle.v2.zip"
+
+
+def test_work_folders_live_under_the_shared_folder(spark):
+    from strata.session import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(base.rstrip("/") + "/job/") and b.startswith(base.rstrip("/") + "/job/")
