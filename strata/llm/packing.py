@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import binary_column, written
-from strata.llm.tokens import piece_tokenizer
+from strata.llm.tokens import encoded
 
 #: (length, how many in each sequence) in order, and the number of such sequences.
 Filled = tuple[tuple[tuple[int, int], ...], int]
@@ -33,11 +33,7 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int) -> Data
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = piece_tokenizer(spec)
-        for batch in batches:
-            ids, sizes = tokenizer.encode(batch.column(1).to_pylist())
-            ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
-            sizes = sizes + 1
+        for doc_ids, ids, sizes in encoded(batches, spec, end_id):
             pieces = (sizes + capacity - 1) // capacity
             of = np.repeat(np.arange(len(sizes)), pieces)
             piece = np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -45,7 +41,7 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int) -> Data
             length = np.where(piece == 0, first, capacity)
             start = np.where(piece == 0, 0, first + (piece - 1) * capacity)
             yield pa.record_batch(
-                [batch.column(0).take(pa.array(of)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), binary_column(ids, length)],
+                [doc_ids.take(pa.array(of)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), binary_column(ids, length)],
                 names=["doc_id", "piece", "start", "length", "ids"],
             )
 

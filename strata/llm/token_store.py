@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import binary_column, binary_values, runs, written
 from strata.llm.huffman import BLOCK, Codebook, code_lengths
-from strata.llm.tokens import piece_tokenizer
+from strata.llm.tokens import encoded
 
 #: Longest code in bits: the decoding table has two to this power entries.
 LONGEST_CODE = 16
@@ -35,12 +35,8 @@ def token_ids(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = piece_tokenizer(spec)
-        for batch in batches:
-            ids, sizes = tokenizer.encode(batch.column(1).to_pylist())
-            ids = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")
-            sizes = sizes + 1
-            yield pa.record_batch([batch.column(0), pa.array(sizes), binary_column(ids, sizes)], names=["doc_id", "n_tokens", "ids"])
+        for doc_ids, ids, sizes in encoded(batches, spec, end_id):
+            yield pa.record_batch([doc_ids, pa.array(sizes), binary_column(ids, sizes)], names=["doc_id", "n_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens bigint, ids binary")
