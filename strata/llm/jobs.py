@@ -11,12 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.backoff_scores import backoff_scores
 from strata.llm.exact_dedup import exact_copies
+from strata.llm.labelled import held_out
+from strata.llm.language import fit_languages, with_language
 from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_copies
 from strata.llm.packing import pack, token_pieces
+from strata.llm.quality_rules import RuleEnsemble, fit_rules, with_quality
 from strata.llm.token_store import read_token_store, token_ids, write_token_store
 from strata.llm.tokens import read_spec
+from strata.llm.toxicity import fit_grammar, with_toxicity
 from strata.llm.vector_links import linked_vectors
 from strata.session import run_dir
 
@@ -65,3 +70,36 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more."""
     return linked_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def quality_rules(docs: DataFrame, tables: str) -> RuleEnsemble:
+    """Rules learned from the labels outside the held-out third."""
+    labels = docs.sparkSession.read.parquet(f"{tables}/labels.parquet")
+    return fit_rules(docs, labels.where(~held_out(3, 1)))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The chance that each document is of good quality."""
+    docs = _documents(spark, tables)
+    scored = with_quality(docs.select("doc_id", "text"), quality_rules(docs, tables))
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The chance that each document is toxic, learned from the labels outside the held-out quarter."""
+    docs = _documents(spark, tables)
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out(4, 2))
+    scored = with_toxicity(docs, fit_grammar(docs, labels))
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document, learned from the documents outside the held-out fifth."""
+    docs = _documents(spark, tables)
+    found = with_language(docs, fit_languages(docs.where(~held_out(5, 0))))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the word pairs of all other documents predict each document."""
+    return backoff_scores(_documents(spark, tables))
