@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import written
 
+#: Links in a file between two steps, about.
+EDGES = 1_000_000
+
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     """Each edge (a, b) with the least of a's neighbours."""
@@ -31,7 +34,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
         large = _least_neighbours(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
         small = _least_neighbours(large.where("a != b").distinct())
         hung = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", "least"))
-        edges = written(hung.where("a != b").distinct(), "links")
+        edges = written(hung.where("a != b").distinct().coalesce(1 + found[0] // EDGES), "links")
 
 
 def with_components(rows: DataFrame, edges: DataFrame, name: str) -> DataFrame:

@@ -41,8 +41,10 @@ def _sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def codewords(n: int) -> np.ndarray:
     """A row of -1 and 1 for each of ``n`` languages: every way to part up to 5 of them, else the best of random codes."""
+    if n < 2:
+        return np.zeros((n, 0))
     if n <= 5:
-        bits = [[1 if (k >> i) & 1 else -1 for i in range(n)] for k in range(1, 1 << max(0, n - 1))]
+        bits = [[1 if (k >> i) & 1 else -1 for i in range(n)] for k in range(1, 1 << (n - 1))]
         return np.array(bits, dtype=np.float64).reshape(-1, n).T
     random, width = np.random.default_rng(11), int(np.ceil(10 * np.log2(n)))
     drawn = []

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import binary_column, written
@@ -24,8 +24,12 @@ WORDS = 5
 PERMUTATIONS = 64
 #: Signature values in a band. With 32 bands, a pair of similarity 0.75 fails to meet once in 200,000 times.
 BAND = 4
-#: Of the 128 signature bits, a pair of similarity 0.75 differs in 16 on average; more than 40 come up once in 10 million.
-MOST_BITS = 40
+#: Signature values give two bits each. Of these 256, a pair of similarity 0.75 differs in 32 on average, with a
+#: deviation of 6.3; one of similarity 0.2 differs in 102.
+MOST_BITS = 66
+SKETCH = ["bits1", "bits2", "bits3", "bits4"]
+#: Rows of a bucket that are put in order together.
+SPLIT = 10_000
 #: Words whose hashes a worker remembers.
 REMEMBERED = 1_000_000
 
@@ -84,23 +88,24 @@ def _signatures(docs: DataFrame) -> DataFrame:
             signed = np.stack([signature(s) for s in sets]) if sets else np.zeros((0, 2 * PERMUTATIONS), dtype=np.uint64)
             grouped = _mixed(signed).reshape(-1, n_bands, BAND) * _ODD[:BAND]
             bands = _mixed(grouped.sum(axis=2, dtype=np.uint64) + _ODD[128 : 128 + n_bands]).view(np.int64)
-            bits = np.packbits(_mixed(signed) >> np.uint64(63), axis=1).view(np.int64)
+            mixed = _mixed(signed)
+            bits = np.packbits(np.concatenate([mixed >> np.uint64(63), (mixed >> np.uint64(31)) & np.uint64(1)], axis=1).astype(bool), axis=1).view(np.int64)
             keys = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             offsets = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * n_bands)
             yield pa.record_batch(
-                [batch.column(0), pa.array(row + np.arange(len(sets))), pa.array(np.array([len(s) for s in sets], dtype=np.int64)), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), pa.array(bits[:, 0].copy()), pa.array(bits[:, 1].copy())],
-                names=["doc_id", "row", "n", "key", "bands", "bits1", "bits2"],
+                [batch.column(0), pa.array(row + np.arange(len(sets))), pa.array(np.array([len(s) for s in sets], dtype=np.int64)), pa.array(keys, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())), *(pa.array(b) for b in np.ascontiguousarray(bits.T))],
+                names=["doc_id", "row", "n", "key", "bands", *SKETCH],
             )
             row += len(sets)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, row bigint, n bigint, key binary, bands array<bigint>, bits1 bigint, bits2 bigint")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, row bigint, n bigint, key binary, bands array<bigint>, " + ", ".join(f"{b} bigint" for b in SKETCH))
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and signature bits of two rows allow the similarity asked for."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = F.bit_count(F.col(f"{a}.bits1").bitwiseXOR(F.col(f"{b}.bits1"))) + F.bit_count(F.col(f"{a}.bits2").bitwiseXOR(F.col(f"{b}.bits2")))
+    differ = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ <= MOST_BITS)
 
 
@@ -140,24 +145,29 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     copies = filled.select("key", F.col("row").alias("a")).join(first, "key").where("a != b").select("a", "b")
     distinct = filled.join(first.select("b"), F.col("row") == F.col("b"), "left_semi")
 
-    banded = distinct.select("row", "n", "bits1", "bits2", F.explode("bands").alias("band"))
+    banded = distinct.select("row", "n", *SKETCH, F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("row").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    met = written(banded.join(shared.select("band", "pivot"), "band"), "met")
-
-    # In each bucket, everything is compared with its first row.
-    narrow = distinct.select("row", "n", "bits1", "bits2")
-    pairs = met.where("row != pivot").select(F.col("row").alias("a"), F.col("pivot").alias("b")).distinct()
+    met = written(banded.join(shared, "band"), "met")
+
+    # In each bucket, everything is compared with its first row, and with the next one in an order that differs from
+    # bucket to bucket: that joins groups whose members are not all similar to the first. Large buckets are split.
+    narrow = distinct.select("row", "n", *SKETCH)
+    split = F.pmod(F.xxhash64("row"), F.ceil(F.col("size") / SPLIT))
+    following = F.lead("row").over(Window.partitionBy("band", split).orderBy(F.xxhash64("row", "band")))
+    others = met.select("row", "pivot", following.alias("following")).select("row", F.explode(F.array("pivot", "following")).alias("other"))
+    pairs = others.where("row != other").select(F.greatest("row", "other").alias("a"), F.least("row", "other").alias("b"))
+    pairs = written(pairs.distinct(), "met-pairs")
     likely = pairs.join(narrow.alias("x"), F.col("a") == F.col("x.row")).join(narrow.alias("y"), F.col("b") == F.col("y.row"))
     links = _confirmed(written(likely.where(_may_link("x", "y", percent)).select("a", "b"), "pairs"), rows, docs, percent)
 
     # Rows of a bucket that are still apart are compared too; those of its largest group need not meet each other.
-    placed = met.join(component_roots(links), F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).select("band", "row", "n", "bits1", "bits2", "root")
+    placed = met.join(component_roots(links), F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).select("band", "row", "n", *SKETCH, "root")
     groups = placed.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(F.max(F.struct("size", "root")).alias("top"), F.count("*").alias("groups"))
     placed = written(placed.join(groups.where("groups > 1").select("band", F.col("top.root").alias("top")), "band"), "apart")
     x, y = placed.where("root != top").alias("x"), placed.alias("y")
     apart = (F.col("x.root") != F.col("y.root")) & ((F.col("x.row") < F.col("y.row")) | (F.col("y.root") == F.col("y.top")))
-    late = x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _may_link("x", "y", percent)).select(F.col("x.row").alias("a"), F.col("y.row").alias("b")).distinct()
-    late = written(late.join(pairs, ["a", "b"], "left_anti").join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"), "pairs")
+    late = x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _may_link("x", "y", percent)).select(F.greatest("x.row", "y.row").alias("a"), F.least("x.row", "y.row").alias("b")).distinct()
+    late = written(late.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not late.isEmpty():
         links = links.union(_confirmed(late, rows, docs, percent))
     return with_components(rows.select("row", "doc_id", F.col("n").alias("n_shingles")), links.union(copies), "doc_id").select("doc_id", "n_shingles", "component_id", "kept")
