@@ -92,6 +92,7 @@ def parse_iso_instant(text: Column | str) -> Column:
     an optional 'Z' as UTC timestamps; '' and unreadable text give NULL."""
     t = F.regexp_replace(F.trim(_col(text)), r"Z$", "")
     t = F.regexp_replace(t, "T", " ")
+    t = F.regexp_replace(t, r"(\.\d{6})\d+$", "$1")  # timestamps hold microseconds
     return F.when(t == "", F.lit(None).cast("timestamp")).otherwise(
         F.coalesce(
             F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]")),

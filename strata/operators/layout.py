@@ -8,6 +8,7 @@ half-written table and the multiset of rows is unchanged.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,15 @@ def file_count_for(spark: SparkSession, name: str, target_bytes: int = DEFAULT_T
     return max(1, math.ceil(size / target_bytes))
 
 
-def _ordinal(c: Column, dtype: T.DataType) -> Column:
-    """An order-preserving 64-bit value for a clustering column."""
+def _common_prefix(df: DataFrame, column: str) -> int:
+    """How many characters all texts of a column begin with."""
+    c = F.col(f"`{column}`").cast("string")
+    low, high = df.agg(F.min(c), F.max(c)).first()
+    return len(os.path.commonprefix([low or "", high or ""]))
+
+
+def _ordinal(c: Column, dtype: T.DataType, skip: int = 0) -> Column:
+    """An order-preserving 64-bit value for a clustering column; texts count from character ``skip`` on."""
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c.cast("long")
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
@@ -38,9 +46,9 @@ def _ordinal(c: Column, dtype: T.DataType) -> Column:
         return F.unix_micros(c.cast("timestamp"))
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("long")
-    # Text: the first seven UTF-8 bytes as a big-endian number, right-padded so
+    # Text: the first seven UTF-8 bytes after the common beginning as a big-endian number, right-padded so
     # shorter strings sort first, which keeps the byte order of the prefixes.
-    prefix = F.hex(F.substring(F.encode(c.cast("string"), "UTF-8"), 1, 7))
+    prefix = F.hex(F.substring(F.encode(F.substr(c.cast("string"), F.lit(skip + 1)), "UTF-8"), 1, 7))
     return F.conv(F.rpad(prefix, 14, "0"), 16, 10).cast("long")
 
 
@@ -57,7 +65,8 @@ def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> Da
     from pyspark.ml.feature import Bucketizer
 
     types = {f.name: f.dataType for f in df.schema.fields}
-    staged = df.withColumns({f"__o{i}": _ordinal(F.col(f"`{c}`"), types[c]).cast("double") for i, c in enumerate(columns)})
+    skip = {c: _common_prefix(df, c) for c in columns if isinstance(types[c], T.StringType)}
+    staged = df.withColumns({f"__o{i}": _ordinal(F.col(f"`{c}`"), types[c], skip.get(c, 0)).cast("double") for i, c in enumerate(columns)})
     n = 1 << bits
     probs = [j / n for j in range(1, n)]
     quantiles = staged.approxQuantile([f"__o{i}" for i in range(len(columns))], probs, 1.0 / (4 * n))
@@ -112,7 +121,9 @@ def cluster_table(
     n = file_count_for(spark, name, target_bytes)
     df = spark.table(name)
     keyed = df.withColumn("__z", F.col(f"`{columns[0]}`")) if len(columns) == 1 else zorder_key(df, columns)
-    ordered = keyed.repartitionByRange(n, "__z").sortWithinPartitions("__z").drop("__z")
+    # The hash splits a value that fills more than one file.
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    ordered = keyed.repartitionByRange(n, F.col("__z"), spread).sortWithinPartitions("__z").drop("__z")
     write_table(spark, name, ordered, root)
     return spark.table(name)
 

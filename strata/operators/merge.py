@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.broadcast import bounded_broadcast
 from strata.operators.schema import product_of_table, standardize_raw, sync_columns, tag_source
 
 
@@ -242,7 +241,7 @@ def upsert_versions(
     last changed the values; ``kept`` columns and the insert time come from
     the version that inserted the key; the status is 'U' once the values
     changed after the insert. Equal values resent by a later file change
-    nothing. ``batch`` must hold at most one row per key and version, and no
+    nothing, nor do versions before the one the stored row came from. ``batch`` must hold at most one row per key and version, and no
     NULL keys.
 
     Only the batch is windowed; the target takes part in a single join.
@@ -269,6 +268,7 @@ def upsert_versions(
         F.max_by(F.when(F.col("__chg"), carried_struct), F.when(F.col("__chg"), ordering)).alias("__change_carried"),
         F.min_by(kept_struct, ordering).alias("__first_kept"),
         F.max(F.col("__chg")).alias("__changed_within"),
+        F.max(ordering).alias("__version"),
     )
     now_lit = F.lit(now).cast("timestamp")
     null_ts = F.lit(None).cast("timestamp")
@@ -302,7 +302,12 @@ def upsert_versions(
             )
     changed_within = F.coalesce(F.col("b.__changed_within"), F.lit(False))
     is_insert = ~has_t & has_b
-    is_update = has_t & has_b & (first_differs | changed_within)
+    # A file loaded again, or late, must not bring back values that a later one replaced.
+    current = F.lit(True)
+    if all(c in target.columns for c in version_order):
+        stored = F.struct(*[F.col(f"t.`{c}`").cast(types[c]).alias(c) for c in version_order])
+        current = F.coalesce(F.col("b.__version") >= stored, F.lit(True))
+    is_update = has_t & has_b & current & (first_differs | changed_within)
     # The version that last changed the values: a change inside the batch, or
     # else the batch's first version when it differs from the target.
     change_carried = F.coalesce(F.col("b.__change_carried"), F.col("b.__first_carried"))
@@ -341,10 +346,10 @@ def replace_file_rows(target: DataFrame, batch: DataFrame, file_column: str = "r
     """Snapshot replacement: drop the target's rows of every file in the batch,
     then append the batch padded to the target's columns.
 
-    Applying the same batch twice gives the same table. The batch's file list
-    is small (one row per file) and is broadcast after a size check.
+    Applying the same batch twice gives the same table. The join
+    needs only the batch's file list, one row per file.
     """
-    files = bounded_broadcast(batch.select(file_column).distinct())
+    files = batch.select(file_column).distinct()
     kept = target.join(files, file_column, "left_anti").select(*[f"`{c}`" for c in target.columns])
     padded = sync_columns(batch, target.schema, audit=())
     padded = padded.select(*[F.col(f"`{c}`").cast(target.schema[c].dataType).alias(c) for c in target.columns])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.values import hashed_key
 
@@ -36,7 +35,6 @@ def fill_missing_ids(
     parts: list[str],
     order_by: list[Column],
     out: str = "visit_form_id",
-    skew_safe: bool | None = None,
 ) -> DataFrame:
     """Keep existing ids; give the rest the MD5 of their key parts and ordinal.
 
@@ -45,7 +43,7 @@ def fill_missing_ids(
     :func:`group_ordinal` for how a hot key group is split. Any NULL part gives
     NULL.
     """
-    numbered = group_ordinal(df, parts, order_by, out="__n", skew_safe=skew_safe)
+    numbered = group_ordinal(df, parts, order_by, out="__n")
     filled = F.coalesce(F.col(id_column), hashed_key([*parts, F.col("__n").cast("string")]))
     return numbered.withColumn(out, filled).drop("__n")
 
@@ -156,7 +154,6 @@ def pivot_outcomes(
     """
     from strata.functions.names import sanitize_label, snake_case_label
     from strata.functions.values import yes_no
-    from strata.operators.broadcast import bounded_broadcast
 
     named = labels.select(
         F.col("id").alias("__oid"),
@@ -173,7 +170,7 @@ def pivot_outcomes(
         "inner",
     )
     values = values.join(
-        bounded_broadcast(named),
+        named,
         (F.col("outcome_id") == F.col("__oid")) & (F.col("healthcare_product_name") == F.col("__lp")),
         "inner",
     )
@@ -215,77 +212,24 @@ def pivot_latest_answers(
     return best.groupBy(*keys).pivot("__q", cleaned).agg(F.first(answer))
 
 
-# Largest key group that a plain window may hold in one task.
-DEFAULT_MAX_GROUP_ROWS = 5_000_000
-
-
-def _local_ordinals(parts: list[str]):
-    """mapInPandas body: 1-based ordinal within each run of equal ``parts`` in a
-    sorted partition, carried across Arrow batches."""
-    import pandas as pd
-
-    def run(batches):
-        last_key, last_count = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[parts].astype(object).where(pdf[parts].notna(), None)
-            prev = keys.shift(1)
-            same = pd.Series(True, index=pdf.index)
-            for c in parts:
-                a, b = keys[c], prev[c]
-                same &= (a == b) | (a.isna() & b.isna())
-            same.iloc[0] = False
-            group = (~same).cumsum()
-            ordinal = pdf.groupby(group, sort=False).cumcount() + 1
-            first_key = tuple(keys.iloc[0])
-            if last_key is not None and first_key == last_key:
-                ordinal[group == group.iloc[0]] += last_count
-            out = pdf.copy()
-            out["__local"] = ordinal.astype("int64")
-            last_key = tuple(keys.iloc[-1])
-            last_count = int(out["__local"].iloc[-1])
-            yield out
-
-    return run
-
-
-def group_ordinal(
-    df: DataFrame,
-    parts: list[str],
-    order_by: list[Column],
-    out: str = "__n",
-    partitions: int | None = None,
-    skew_safe: bool | None = None,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-) -> DataFrame:
+def group_ordinal(df: DataFrame, parts: list[str], order_by: list[Column], out: str = "__n", partitions: int | None = None) -> DataFrame:
     """Add ``out``: each row's 1-based position under ``order_by`` (a total
     order) among the rows sharing ``parts``.
 
-    A plain window puts every group in one task. When the largest group is
-    bigger than ``max_group_rows`` (checked with one partial aggregate unless
-    ``skew_safe`` is given), rows are instead range-partitioned on
-    (parts, order), so a hot group is split over many tasks; each task numbers
-    its rows locally, and groups that span tasks get the counts of the earlier
-    tasks added from a summary of at most two rows per task.
+    Rows are range-partitioned on (parts, order), so a group of any size is
+    spread over as many ranges as it fills. Rows are numbered within their
+    range, and a group that goes on from earlier ranges gets their counts added.
     """
-    if skew_safe is None:
-        largest = df.groupBy(*parts).count().agg(F.max("count")).first()[0] or 0
-        skew_safe = largest > max_group_rows
-    if not skew_safe:
-        return df.withColumn(out, F.row_number().over(Window.partitionBy(*parts).orderBy(*order_by)))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(p) for p in parts]
-    ordered = df.repartitionByRange(n, *keys, *order_by).sortWithinPartitions(*keys, *order_by)
-    tagged = ordered.withColumn("__pid", F.spark_partition_id())
-    schema = T.StructType(list(tagged.schema.fields) + [T.StructField("__local", T.LongType())])
-    local = tagged.mapInPandas(_local_ordinals(parts), schema).cache()
-    per_task = local.groupBy("__pid", *parts).agg(F.max("__local").alias("__cnt"))
-    spanning = per_task.groupBy(*parts).agg(F.count(F.lit(1)).alias("__tasks")).where(F.col("__tasks") > 1)
-    # Only groups at task boundaries span tasks: at most two summary rows per task.
-    boundary = per_task.join(spanning.drop("__tasks"), parts, "left_semi")
-    before = Window.partitionBy(*parts).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = boundary.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0))).drop("__cnt")
-    joined = local.join(F.broadcast(offsets), [*parts, "__pid"], "left")
-    result = joined.withColumn(out, F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0)))
-    return result.drop("__pid", "__local", "__offset").select(*df.columns, out)
+    # Cached so that both uses below see the same ranges.
+    ranged = df.repartitionByRange(n, *[F.col(p) for p in parts], *order_by).withColumn("__range", F.spark_partition_id()).cache()
+    earlier = Window.partitionBy(*parts).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(*parts, "__range").agg(F.count(F.lit(1)).alias("__count")).withColumn("__earlier", F.sum("__count").over(earlier))
+    # At most one group of a range goes on from earlier ones, so this has a row per range at most.
+    offsets = counts.where("__earlier > 0").select(F.col("__range").alias("__of"), "__earlier", *[F.col(p).alias(f"__of_{i}") for i, p in enumerate(parts)])
+    same = F.col("__range") == F.col("__of")
+    for i, p in enumerate(parts):
+        same = same & F.col(p).eqNullSafe(F.col(f"__of_{i}"))
+    number = F.row_number().over(Window.partitionBy("__range", *parts).orderBy(*order_by))
+    joined = ranged.withColumn("__local", number).join(F.broadcast(offsets), same, "left")
+    return joined.withColumn(out, F.col("__local").cast("long") + F.coalesce("__earlier", F.lit(0))).select(*df.columns, out)

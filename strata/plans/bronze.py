@@ -216,6 +216,8 @@ def merge_keyed_batch(
     source_cols = [c for c in batch.columns if c not in LINEAGE_COLUMNS]
     target = None
     if table_exists(spark, table):
+        spelled = {c.lower(): c for c in spark.table(table).columns}
+        batch = batch.toDF(*[spelled.get(c.lower(), c) for c in batch.columns])
         add_columns(spark, table, new_columns(spark.table(table).schema, batch.schema))
         target = spark.table(table)
     merged = upsert_versions(
@@ -309,9 +311,11 @@ def load_snapshots(
     if not table_exists(spark, table):
         write_table(spark, table, batch, root, partition_by=["raw_filename"])
     else:
+        spelled = {c.lower(): c for c in spark.table(table).columns}
+        batch = batch.toDF(*[spelled.get(c.lower(), c) for c in batch.columns])
         add_columns(spark, table, new_columns(spark.table(table).schema, batch.schema))
         padded = sync_columns(batch, spark.table(table).schema, audit=())
-        replace_partitions(spark, table, padded, root, "raw_filename")
+        replace_partitions(spark, table, padded, root, "raw_filename", [f.name for f in files])
     if archive:
         archive_loaded(spark, files, now.date())
     return spark.table(table)

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Of a repeated key in a JSON document, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -173,12 +173,13 @@ def _sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def replace_partitions(spark: SparkSession, name: str, df: DataFrame, root: str, column: str) -> str:
+def replace_partitions(spark: SparkSession, name: str, df: DataFrame, root: str, column: str, values: list[str] = ()) -> str:
     """Replace the partitions of ``column`` present in ``df`` and add new ones.
 
     The rows are written to a fresh version folder, partitioned by
     ``column``; each partition of the catalog table is then pointed at its new
-    folder (or added). Partitions absent from ``df`` keep their files, and no
+    folder (or added). ``values`` that ``df`` has no row of lose their
+    partition. Other partitions absent from ``df`` keep their files, and no
     file is deleted, so a failed run leaves the table as it was.
     """
     import urllib.parse
@@ -191,17 +192,25 @@ def replace_partitions(spark: SparkSession, name: str, df: DataFrame, root: str,
     jvm = spark._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = column + "="
+    prefix, found = column + "=", set()
     for status in fs.listStatus(folder):
         dir_name = status.getPath().getName()
         if not status.isDirectory() or not dir_name.startswith(prefix):
             continue
+        found.add(urllib.parse.unquote(dir_name[len(prefix):]))
         value = _sql_text(urllib.parse.unquote(dir_name[len(prefix):]))
         location = f"{path}/{dir_name}"
         spark.sql(
             f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION (`{column}` = '{value}') LOCATION '{location}'"
         )
         spark.sql(f"ALTER TABLE {_quote(name)} PARTITION (`{column}` = '{value}') SET LOCATION '{location}'")
+    for value in set(values) - found:
+        # An empty folder takes the partition's place; its files stay.
+        empty = f"{path}/empty-{uuid.uuid4().hex}"
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(empty))
+        spec = f"PARTITION (`{column}` = '{_sql_text(value)}')"
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec} LOCATION '{empty}'")
+        spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION '{empty}'")
     spark.catalog.refreshTable(name)
     return path
 

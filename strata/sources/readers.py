@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from strata.functions.dates import decode_uri_path
 from strata.functions.names import check_unique, sanitize_name
+from strata.operators.documents import parsed as parsed_json
 
 # Candidate delimiters tried in order when detecting a text file's delimiter.
 DEFAULT_DELIMITERS = (",", ";", "|", "\t")
@@ -33,11 +34,24 @@ def first_line(data: bytes, encoding: str = "utf-8") -> str:
     return text.rstrip("\r")
 
 
-def header_lines(spark: SparkSession, paths: list[str] | str, head_bytes: int = 1 << 16) -> DataFrame:
+def _through_first_line(stream, chunk: int = 1 << 16) -> bytes:
+    """The content of a stream up to a chunk that holds a line break outside quotes, or all of it."""
+    data, quotes = [], 0
+    while block := stream.read(chunk):
+        data.append(block)
+        for piece in block.split(b"\n")[:-1]:
+            quotes += piece.count(b'"')
+            if quotes % 2 == 0:
+                return b"".join(data)
+        quotes += block.rsplit(b"\n", 1)[-1].count(b'"')
+    return b"".join(data)
+
+
+def header_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """``file_path, file_name, header``: the first line of every text file.
 
     Files are listed by the executors (the listing reads no content) and each
-    task reads only the first ``head_bytes`` of its files, so finding headers
+    task reads its files only as far as the first line goes, so finding headers
     costs the same for a kilobyte and a terabyte of text.
     """
     from strata.sources.files import _arrow_fs
@@ -52,7 +66,7 @@ def header_lines(spark: SparkSession, paths: list[str] | str, head_bytes: int =
             for path in pdf["file_path"]:
                 fs, local = _arrow_fs(path)
                 with fs.open_input_stream(local) as fh:
-                    data = fh.read(head_bytes)
+                    data = _through_first_line(fh)
                 out.append((path, path.rsplit("/", 1)[-1], first_line(data)))
             yield pd.DataFrame(out, columns=["file_path", "file_name", "header"])
 
@@ -163,7 +177,7 @@ def read_json(spark: SparkSession, paths: list[str], schema: T.StructType, with_
     NULLs.
     """
     lines = spark.read.text(paths)
-    valid = lines.where(F.try_parse_json("value").isNotNull())
+    valid = lines.where(parsed_json("value").isNotNull())
     extra = [decode_uri_path(F.col("_metadata.file_name")).alias("file_name")] if with_file_name else []
     parsed = valid.select(F.from_json("value", schema).alias("j"), *extra)
     parsed = parsed.select("j.*", *(["file_name"] if with_file_name else []))

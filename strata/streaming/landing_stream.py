@@ -50,7 +50,7 @@ def start_landing_stream(
     """
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
         .parquet(folder)
         .withColumn("__file", landed_name_column())
         .withColumn("__path", decode_uri_path(F.col("_metadata.file_path")))
