@@ -30,6 +30,9 @@ MOST_BITS = 66
 SKETCH = ["bits1", "bits2", "bits3", "bits4"]
 #: Rows of a bucket that are put in order together.
 SPLIT = 10_000
+#: Shingles on each side of a tile, about, and what a row counts as at least.
+TILE = 500_000
+LEAST_WEIGHT = 200
 #: Words whose hashes a worker remembers.
 REMEMBERED = 1_000_000
 
@@ -109,10 +112,10 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differ <= MOST_BITS)
 
 
-def _confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of rows whose full shingle sets are similar enough."""
+def _full_sets(wanted: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``row`` and ``found``, its whole set of shingles, for the numbers ``row`` in ``wanted``."""
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t) for t in batch.column(0).to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
@@ -120,16 +123,77 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, percent: int)
             keys = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
             yield pa.record_batch([keys, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))], names=["key", "found"])
 
-    needed = written(pairs.select("a").union(pairs.select("b")).distinct().join(rows.select("row", "doc_id", "key"), F.col("a") == F.col("row")).select("row", "doc_id", "key"), "compared")
+    needed = written(wanted.distinct().join(rows.select("row", "doc_id", "key"), "row"), "compared")
     texts = docs.select("doc_id", "text").alias("d").join(needed.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")), "left_semi").select("text")
     # Rows that share an id yield sets of other rows too; only the wanted keys match.
-    sets = written(texts.mapInArrow(full_sets, "key binary, found array<bigint>").join(needed.select("row", "key"), "key").select("row", "found"), "sets")
+    return written(texts.mapInArrow(read, "key binary, found array<bigint>").join(needed.select("row", "key"), "key").select("row", "found"), "sets")
+
+
+def _confirmed(pairs: DataFrame, rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of rows whose full shingle sets are similar enough."""
+    sets = _full_sets(pairs.select(F.col("a").alias("row")).union(pairs.select("b")), rows, docs)
     common = F.size(F.array_intersect("x.found", "y.found"))
     union = F.size("x.found") + F.size("y.found") - common
     both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.row")).join(sets.alias("y"), F.col("b") == F.col("y.row"))
     return written(both.where(100 * common >= percent * union).select("a", "b").distinct(), "links")
 
 
+def _tile_links(percent: int):
+    """Compare the rows of a tile that ask with all others: one link for each row and group that it is similar to."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        asks = tile.column("asks").to_numpy()
+        tile = tile.take(pa.array(np.argsort(asks, kind="stable")))
+        row, root = tile.column("row").to_numpy(), tile.column("root").to_numpy()
+        found = tile.column("found").combine_chunks()
+        sizes = found.value_lengths().to_numpy()
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        _, names = np.unique(found.flatten().to_numpy(), return_inverse=True)
+        n = len(row) - int(asks.sum())
+        answering, mark = names[: starts[n]], np.zeros(len(names), dtype=np.int32)
+        a, b = [], []
+        for i in range(n, len(row)):
+            own = names[starts[i] : starts[i + 1]]
+            mark[own] = 1
+            common = np.add.reduceat(mark[answering], starts[:n])
+            mark[own] = 0
+            linked = np.flatnonzero((100 * common >= percent * (sizes[i] + sizes[:n] - common)) & (root[:n] != root[i]))
+            _, first = np.unique(root[linked], return_index=True)
+            a += [row[i]] * len(first)
+            b += row[linked[first]].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _links_between_groups(placed: DataFrame, rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame | None:
+    """Links that join different groups (``root``) of a bucket (``band``), or None if there can be none.
+
+    Rows of a bucket's largest group (``top``) meet only the rest. A row goes
+    on if any row of another group may be similar; those rows meet in tiles of
+    bounded size, and only links leave a tile.
+    """
+    top, rest = placed.where("root = top"), placed.where("root != top")
+    met = (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root")) & _may_link("x", "y", percent)
+    likely = rest.alias("x").join(placed.alias("y"), met, "left_semi").union(top.alias("x").join(rest.alias("y"), met, "left_semi"))
+    likely = written(likely.select("band", "row", "root", (F.col("root") != F.col("top")).alias("asks"), F.greatest("n", F.lit(LEAST_WEIGHT)).alias("weight")), "likely")
+    if likely.isEmpty():
+        return None
+    across, down = F.ceil(F.sum(F.col("weight") * F.col("asks").cast("int")) / TILE), F.ceil(F.sum("weight") / TILE)
+    dealt = likely.join(likely.groupBy("band").agg(across.alias("across"), down.alias("down")), "band")
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("row"), of)
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(of) - 1))
+
+    asking = dealt.where("asks").select("band", "row", "root", "asks", part("across").alias("x"), every("down").alias("y"))
+    answering = dealt.select("band", "row", "root", F.lit(False).alias("asks"), every("across").alias("x"), part("down").alias("y"))
+    tiles = asking.union(answering).join(_full_sets(likely.select("row"), rows, docs), "row")
+    return written(tiles.groupBy("band", "x", "y").applyInArrow(_tile_links(percent), "a bigint, b bigint").distinct(), "links")
+
+
 def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -164,10 +228,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = met.join(component_roots(links), F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).select("band", "row", "n", *SKETCH, "root")
     groups = placed.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(F.max(F.struct("size", "root")).alias("top"), F.count("*").alias("groups"))
     placed = written(placed.join(groups.where("groups > 1").select("band", F.col("top.root").alias("top")), "band"), "apart")
-    x, y = placed.where("root != top").alias("x"), placed.alias("y")
-    apart = (F.col("x.root") != F.col("y.root")) & ((F.col("x.row") < F.col("y.row")) | (F.col("y.root") == F.col("y.top")))
-    late = x.join(y, (F.col("x.band") == F.col("y.band")) & apart & _may_link("x", "y", percent)).select(F.greatest("x.row", "y.row").alias("a"), F.least("x.row", "y.row").alias("b")).distinct()
-    late = written(late.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not late.isEmpty():
-        links = links.union(_confirmed(late, rows, docs, percent))
+    late = _links_between_groups(placed, rows, docs, percent)
+    if late is not None:
+        links = links.union(late)
     return with_components(rows.select("row", "doc_id", F.col("n").alias("n_shingles")), links.union(copies), "doc_id").select("doc_id", "n_shingles", "component_id", "kept")
