@@ -225,9 +225,11 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = _confirmed(written(likely.where(_may_link("x", "y", percent)).select("a", "b"), "pairs"), rows, docs, percent)
 
     # Rows of a bucket that are still apart are compared too; those of its largest group need not meet each other.
-    placed = met.join(component_roots(links), F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).select("band", "row", "n", *SKETCH, "root")
+    found = component_roots(links)
+    placed = met.join(found, F.col("row") == F.col("node"), "left").withColumn("root", F.coalesce("root", "row")).select("band", "row", "n", *SKETCH, "root")
     groups = placed.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(F.max(F.struct("size", "root")).alias("top"), F.count("*").alias("groups"))
     placed = written(placed.join(groups.where("groups > 1").select("band", F.col("top.root").alias("top")), "band"), "apart")
+    links = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
     late = _links_between_groups(placed, rows, docs, percent)
     if late is not None:
         links = links.union(late)
