@@ -378,6 +378,7 @@ def mirror_table(
     ``uncompared`` columns (the pointer to the bronze row, which every load
     renews) never make a row count as changed; they take the source's value
     when the row is inserted or updated and keep the target's otherwise.
+    Columns of ``target`` that the source lacks stay, as NULL.
     """
     src = source
     for k in keys:
@@ -404,6 +405,8 @@ def mirror_table(
             cols.append(F.when(~has_t | is_update, F.col(f"s.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c))
         else:
             cols.append(F.col(f"s.`{c}`").alias(c))
+    here = {c.lower() for c in [*src.columns, *stamps.names]}
+    cols += [F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields if f.name.lower() not in here]
     cols += [
         F.when(~has_t, F.lit("I")).when(is_update, F.lit("U")).otherwise(F.col(f"t.`{stamps.status}`")).alias(stamps.status),
         F.when(~has_t, now_lit).otherwise(F.col(f"t.`{stamps.inserted}`")).alias(stamps.inserted),
@@ -459,4 +462,4 @@ def mirror_multi_source(
     in_scope = F.col(product_column).isin(products)
     mirrored = mirror_table(union, target.where(in_scope), list(keys), now)
     untouched = target.where(~in_scope | F.col(product_column).isNull())
-    return mirrored.unionByName(untouched.select(*mirrored.columns))
+    return mirrored.unionByName(untouched, allowMissingColumns=True)

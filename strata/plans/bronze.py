@@ -170,7 +170,10 @@ def read_landed(
     if fmt == "json":
         if schema is not None:
             return read_json(spark, paths, schema, with_file_name=True).withColumnRenamed("file_name", "__file")
-        return spark.read.json(paths).withColumn("__file", landed_name_column())
+        df = spark.read.option("mode", "DROPMALFORMED").json(paths)
+        names = [sanitize_name(c) for c in df.columns]
+        check_unique(names)
+        return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names)], landed_name_column().alias("__file"))
     raise ValueError(f"unsupported landing format {fmt!r}")
 
 
@@ -258,7 +261,8 @@ def load_keyed(
     The table is stored bucketed on its keys, so each later load shuffles
     only its own batch: the merge join reads the table in place. An existing
     table keeps its bucket count; a new one gets ``buckets`` or, by default,
-    about one bucket per 256 MB of the first batch.
+    about one bucket per 256 MB of the first batch. Files without columns are
+    archived as done without loading.
     """
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
@@ -268,8 +272,9 @@ def load_keyed(
         elif not buckets:
             buckets = buckets_for(sum(f.size for f in files))
         rows = read_landed(spark, files, fmt, folder, listed, prefix, schema)
-        merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
-        write_table(spark, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
+        if rows.columns != ["__file"]:
+            merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
+            write_table(spark, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
         if archive:
             archive_loaded(spark, files, now.date())
     return spark.table(table)

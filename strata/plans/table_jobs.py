@@ -512,31 +512,54 @@ def pattern_recall_results(spark: SparkSession, tables_dir: str, test_name: str
 
 
 def scale_form_answers(spark: SparkSession, tables_dir: str, form_contains: str = "Scale") -> DataFrame:
-    """Newest answer of every question of 'Scale' forms, one row per form instance."""
+    """Newest answer of every question of 'Scale' forms, one row per form instance.
+
+    Spellings of a study's name count as one study. The study's attributes in
+    the register's newest snapshot come before the answers.
+    """
     from strata.operators.reshape import pivot_latest_answers
 
     answers = read_table(spark, tables_dir, "qs_answers")
+    mapping = latest_snapshot(read_table(spark, tables_dir, "study_mapping"))
+    answers = standardize_values(answers, study_name(answers), mapping, out="__study")
     instance = {
-        "study_name": study_name(answers),
+        "study_name": F.col("__study"),
         "site_number": F.col("SITENUM"),
         "screening_number": F.col("SCRNUM"),
         "visit_name": F.col("VISITNM"),
         "form_name": F.col("FORMNM"),
     }
-    return pivot_latest_answers(answers, form_contains, instance)
+    forms = pivot_latest_answers(answers, form_contains, instance)
+    studies = read_table(spark, tables_dir, "study_list")
+    out = enrich_from_snapshot(forms, studies, "study_name", "PROTOCOL_NUMBER", STUDY_ATTRIBUTES, one_per_key=True)
+    return out.select(*instance, *STUDY_ATTRIBUTES, *[c for c in forms.columns if c not in instance])
 
 
-# Newest answer per question of 'Scale' forms, pivoted by question code.
+# Newest answer per question of 'Scale' forms, pivoted by question code, with the study's attributes.
 SCALE_FORM_ANSWERS_SQL = """
-WITH r AS (
-  SELECT coalesce(STDYNM, STUDYNM) AS study_name, SITENUM AS site_number, SCRNUM AS screening_number,
+WITH m AS (
+  SELECT SOURCE_NAME, max(STANDARDISED_NAME) AS std FROM study_mapping
+  WHERE raw_fileloaddate = (SELECT max(raw_fileloaddate) FROM study_mapping) GROUP BY SOURCE_NAME
+), a AS (
+  SELECT q.*, coalesce(m.std, q.STDYNM, q.STUDYNM) AS study_name
+  FROM qs_answers q LEFT JOIN m ON m.SOURCE_NAME = coalesce(q.STDYNM, q.STUDYNM)
+), r AS (
+  SELECT study_name, SITENUM AS site_number, SCRNUM AS screening_number,
          VISITNM AS visit_name, FORMNM AS form_name,
          translate(lower(QSTESTCD), '/ [],;{}()=+''.-?' || chr(9) || chr(10), '__') AS q, QSORRES,
-         row_number() OVER (PARTITION BY coalesce(STDYNM, STUDYNM), SITENUM, SCRNUM, VISITNM, FORMNM,
-                                         lower(QSTESTCD)
+         row_number() OVER (PARTITION BY study_name, SITENUM, SCRNUM, VISITNM, FORMNM, lower(QSTESTCD)
                             ORDER BY raw_fileloaddate DESC, raw_ingestiondtc DESC, raw_pk) AS rn
-  FROM qs_answers WHERE contains(FORMNM, 'Scale') AND QSTESTCD IS NOT NULL
+  FROM a WHERE contains(FORMNM, 'Scale') AND QSTESTCD IS NOT NULL
+), s AS (
+  SELECT PROTOCOL_NUMBER AS protocol, INTERNAL_STUDY_NAME AS internal_study_name,
+         IS_GENERAL_RESEARCH_ACCESS_ALLOWED_FOR_THIS_STUDY_DATA AS general_research_access,
+         IS_THIS_STUDY_CURRENTLY_ACTIVE AS active_study
+  FROM study_list WHERE raw_fileloaddate = (SELECT max(raw_fileloaddate) FROM study_list)
+  QUALIFY row_number() OVER (PARTITION BY protocol ORDER BY internal_study_name DESC NULLS LAST,
+                             general_research_access DESC NULLS LAST, active_study DESC NULLS LAST) = 1
 )
-PIVOT (SELECT * EXCLUDE (rn) FROM r WHERE rn = 1) ON q USING first(QSORRES)
-GROUP BY study_name, site_number, screening_number, visit_name, form_name
+PIVOT (SELECT * EXCLUDE (rn, protocol) FROM r LEFT JOIN s ON protocol = study_name WHERE rn = 1)
+ON q USING first(QSORRES)
+GROUP BY study_name, site_number, screening_number, visit_name, form_name,
+         internal_study_name, general_research_access, active_study
 """

@@ -188,6 +188,16 @@ def test_mirror_updates_and_deletes(spark):
     assert out[2]["test"] == "2x" and out[2]["change_status"] == "U" and out[1]["change_status"] == "I"
 
 
+def test_mirror_keeps_columns_of_absent_products(spark):
+    """A column that only one product has survives runs without it, and a new column does not break them."""
+    recall = spark.createDataFrame([(1, "r", 5)], "id long, name string, only_recall long")
+    mind = spark.createDataFrame([(1, "m", 7)], "id long, name string, only_mind long")
+    first = M.mirror_multi_source({"recallpro_outcomes": recall}, None, NOW)
+    second = M.mirror_multi_source({"mindscan_outcomes": mind}, first, NOW + _dt.timedelta(hours=1))
+    found = {r.healthcare_product_name: (r.only_recall, r.only_mind) for r in second.collect()}
+    assert found == {"recallpro": (5, None), "mindscan": (None, 7)}
+
+
 def test_mirror_multi_source_needs_a_source():
     with pytest.raises(ValueError):
         M.mirror_multi_source({"mindscan_outcomes": None}, None, NOW)

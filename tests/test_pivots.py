@@ -20,3 +20,11 @@ def test_pattern_recall_results(spark, request, folder):
 def test_scale_form_answers(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
     assert_same(tj.scale_form_answers(spark, tables_dir), duck(tables_dir), tj.SCALE_FORM_ANSWERS_SQL)
+
+
+def test_spellings_of_a_study_share_an_instance(spark, small_dir):
+    found = tj.scale_form_answers(spark, small_dir)
+    keys = ["study_name", "site_number", "screening_number", "visit_name", "form_name"]
+    assert found.count() == found.select(*keys).distinct().count()
+    mapped = tj.study_name_standards(spark, small_dir).where("source_name != standard_name")
+    assert found.join(mapped, found["study_name"] == mapped["source_name"], "left_semi").isEmpty()
