@@ -79,3 +79,21 @@ def test_clustering_tells_dates_apart_and_splits_one_value(spark, tmp_path):
     write_table(spark, table, spark.range(20_000).select(F.lit("20240101").alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("v")), str(tmp_path))
     out = cluster_table(spark, table, ["day"], str(tmp_path), target_bytes=200_000)
     assert len(out.inputFiles()) > 3 and out.count() == 20_000
+
+
+def test_inferred_json_gets_clean_names_and_empty_files_are_archived(spark, tmp_path):
+    """One made-up file with a cut-off line, then one without any column."""
+    landing = tmp_path / "landing" / "unprocessed"
+    landing.mkdir(parents=True)
+
+    def load():
+        return load_keyed(
+            spark, str(landing), "notes", "json", "inferred_notes", ["Note_ID"], [F.col("Note_ID")], str(tmp_path / "tables"),
+            dt.datetime(2024, 1, 1),
+        )
+
+    (landing / "notes_20240101.json").write_text('{"Note ID": 1, "a": "x"}\n{"Note ID": 2, "a"\n')
+    assert [(r.Note_ID, r.a) for r in load().collect()] == [(1, "x")]
+    (landing / "notes_20240102.json").write_text("{}\n")
+    assert load().count() == 1
+    assert not list(landing.glob("*.json"))
