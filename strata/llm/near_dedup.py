@@ -9,6 +9,7 @@ meet; their full shingle sets decide. Texts with equal sets go on as one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import binary_column, written
+from strata.llm.common import runs, written
 from strata.llm.components import component_roots, with_components
 
 WORDS = 5
@@ -33,20 +34,17 @@ SPLIT = 10_000
 #: Shingles on each side of a tile, about, and what a row counts as at least.
 TILE = 500_000
 LEAST_WEIGHT = 200
-#: Words whose hashes a worker remembers.
-REMEMBERED = 1_000_000
+#: Bytes of text, and shingles, that are hashed at once: they and their hashes fit a processor's cache.
+BYTES = 100_000
+SHINGLES = 25_000
 
 _random = np.random.default_rng(5)
 _ODD = _random.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_words = _WordHashes()
+_PERMUTED = (_ODD[:PERMUTATIONS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+#: A random number for each byte; A-Z have those of a-z.
+_LETTER = _random.integers(0, 1 << 63, 256, dtype=np.uint64)[np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)]
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -54,31 +52,72 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: str | None, size: int = WORDS) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the runs of ``size`` words; a shorter text is one run, an empty one has none.
-
-    A-Z count as a-z; words part at ASCII white space.
-    """
-    words = (text or "").encode().lower().split()
-    if len(_words) > REMEMBERED:
-        _words.clear()
-    hashes = np.fromiter(map(_words.__getitem__, words), dtype=np.uint64, count=len(words))
-    width = min(size, len(words))
-    if not width:
-        return hashes
-    total = np.full(len(words) - width + 1, width, dtype=np.uint64)
+@lru_cache(maxsize=2)
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text's bytes starts, and its hash: a polynomial in its letters."""
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    for own in runs(np.diff(starts, append=len(data)), BYTES):
+        first, size = starts[own.start], int(ends[own.stop - 1] - starts[own.start])
+        most = 1 << max(17, size.bit_length())
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(_LETTER[data[first : first + size]] * _powers(_BASE, most)[:size], out=sums[1:])
+        # Taking off the power of its place makes a word's hash the same everywhere.
+        hashes[own] = (sums[ends[own] - first] - sums[starts[own] - first]) * _powers(pow(_BASE, -1, 1 << 64), most)[starts[own] - first]
+    return starts, _mixed(hashes)
+
+
+def _joined(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each run of ``width`` words."""
+    n = len(hashes) - width + 1
+    total = np.full(n, width, dtype=np.uint64)
     for k in range(width):
-        total += _mixed(hashes[k : len(words) - width + 1 + k] * _ODD[128 + k])
-    return np.unique(_mixed(total))
+        total += _mixed(hashes[k : n + k] * _ODD[128 + k])
+    return _mixed(total)
+
 
+def shingle_sets(texts: list[str | None], size: int = WORDS) -> list[np.ndarray]:
+    """For each text, sorted distinct 64-bit hashes of its runs of ``size`` words.
 
-def signature(found: np.ndarray) -> np.ndarray:
-    """The least and the greatest value of a set under each permutation."""
-    least, most = np.full(PERMUTATIONS, ~np.uint64(0)), np.zeros(PERMUTATIONS, dtype=np.uint64)
-    for start in range(0, len(found), 4096):
-        values = np.multiply.outer(found[start : start + 4096], _ODD[:PERMUTATIONS])
-        least, most = np.minimum(least, values.min(axis=0)), np.maximum(most, values.max(axis=0))
-    return np.concatenate([least, most])
+    A shorter text is one run, an empty one or None has none. A-Z count as
+    a-z; words part at ASCII white space.
+    """
+    packed = [(t or "").encode() for t in texts]
+    lengths = np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) + 1
+    sets = []
+    for some in runs(lengths, BYTES):
+        starts, hashes = _word_hashes(np.frombuffer(b" ".join([*packed[some], b""]), dtype=np.uint8))
+        bounds = np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths[some])]))
+        found = _joined(hashes, size) if len(hashes) >= size else hashes[:0]
+        for first, end in zip(bounds[:-1], bounds[1:]):
+            if end - first >= size:
+                own = np.sort(found[first : end - size + 1])
+                sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
+            else:
+                sets.append(_joined(hashes[first:end], end - first) if end > first else hashes[:0])
+    return sets
+
+
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A row for each set: its least and its greatest value under each permutation."""
+    sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+    out = np.zeros((len(sets), 2 * PERMUTATIONS), dtype=np.uint64)
+    filled = np.flatnonzero(sizes)
+    for some in runs(sizes[filled], SHINGLES):
+        own = filled[some]
+        values = (np.concatenate([sets[i] for i in own]) >> np.uint64(32)).astype(np.uint32)
+        starts = np.cumsum(sizes[own]) - sizes[own]
+        for k, odd in enumerate(_PERMUTED):
+            permuted = values * odd
+            out[own, k], out[own, PERMUTATIONS + k] = np.minimum.reduceat(permuted, starts), np.maximum.reduceat(permuted, starts)
+    return out
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -87,8 +126,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            sets = [shingles(t) for t in batch.column(1).to_pylist()]
-            signed = np.stack([signature(s) for s in sets]) if sets else np.zeros((0, 2 * PERMUTATIONS), dtype=np.uint64)
+            sets = shingle_sets(batch.column(1).to_pylist())
+            signed = signatures(sets)
             grouped = _mixed(signed).reshape(-1, n_bands, BAND) * _ODD[:BAND]
             bands = _mixed(grouped.sum(axis=2, dtype=np.uint64) + _ODD[128 : 128 + n_bands]).view(np.int64)
             mixed = _mixed(signed)
@@ -117,7 +156,7 @@ def _full_sets(wanted: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t) for t in batch.column(0).to_pylist()]
+            sets = shingle_sets(batch.column(0).to_pylist())
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             flat = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, dtype=np.int64)
             keys = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
@@ -209,13 +248,14 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     copies = filled.select("key", F.col("row").alias("a")).join(first, "key").where("a != b").select("a", "b")
     distinct = filled.join(first.select("b"), F.col("row") == F.col("b"), "left_semi")
 
-    banded = distinct.select("row", "n", *SKETCH, F.explode("bands").alias("band"))
+    # Most bands belong to one row alone, so only numbers are shuffled until those are gone.
+    narrow = distinct.select("row", "n", *SKETCH)
+    banded = distinct.select("row", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("row").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    met = written(banded.join(shared, "band"), "met")
+    met = written(written(banded.join(shared, "band"), "shared-bands").join(narrow, "row"), "met")
 
     # In each bucket, everything is compared with its first row, and with the next one in an order that differs from
     # bucket to bucket: that joins groups whose members are not all similar to the first. Large buckets are split.
-    narrow = distinct.select("row", "n", *SKETCH)
     split = F.pmod(F.xxhash64("row"), F.ceil(F.col("size") / SPLIT))
     following = F.lead("row").over(Window.partitionBy("band", split).orderBy(F.xxhash64("row", "band")))
     others = met.select("row", "pivot", following.alias("following")).select("row", F.explode(F.array("pivot", "following")).alias("other"))
