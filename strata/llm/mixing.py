@@ -8,9 +8,11 @@ of their inclusion, and taken in that order while they fit the target.
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from strata.llm.common import written
 
@@ -18,8 +20,11 @@ from strata.llm.common import written
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranks are cut into this many ranges to find where a source's target is reached.
 RANGES = 4096
-#: Documents after that point, at least, among which short ones fill what is left of the target.
-FILLERS = 1000
+#: From that point on, documents are tried one by one, at least so many of each source at a time.
+TRIED = 1000
+#: Ranges ``first`` to ``last`` of a source. Of their documents with ``least`` to ``left`` words all are taken, or,
+#: if ``tried``, those that still fit ``left`` when their turn comes.
+STRETCH = "stretch_of string, first long, last long, least long, left double, tried boolean"
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...], most: float) -> dict[str | None, float]:
@@ -40,14 +45,70 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...], most:
     return targets
 
 
+def _placed(ranked: DataFrame, stretches: list[tuple], how: str = "inner") -> DataFrame:
+    """Documents with the stretch that may take them."""
+    table = F.broadcast(ranked.sparkSession.createDataFrame(stretches, STRETCH))
+    within = F.col("range").between(F.col("first"), F.col("last")) & F.col("size").between(F.col("least"), F.col("left"))
+    return ranked.join(table, F.col("of").eqNullSafe(F.col("stretch_of")) & within, how)
+
+
+def _try_in_turn(docs: pa.Table) -> pa.Table:
+    """Add ``extra``: 1 for each document that fits what those before it leave of ``left``."""
+    docs = docs.take(pa.array(np.lexsort([docs.column("hash").to_numpy(), docs.column("rank").to_numpy()])))
+    left, extra = docs.column("left")[0].as_py(), []
+    for words in docs.column("size").to_pylist():
+        extra.append(int(words <= left))
+        left -= words * extra[-1]
+    return docs.append_column("extra", pa.array(extra, pa.int32()))
+
+
+def _stretches(ranked: DataFrame, to_draw: dict[str | None, float]) -> list[tuple]:
+    """The stretches that draw each source's words, until the target is reached or no document fits.
+
+    Each pass takes whole ranges while their fitting documents do not exceed
+    what is left, and tries the next documents in turn. What was too long then
+    is left out of the next pass, which goes on through the later ranges.
+    """
+    found: list[tuple] = []
+    going = [(source, 0, RANGES, 0, words, False) for source, words in to_draw.items()]
+    in_order = Window.partitionBy("of").orderBy("range")
+    while going:
+        ranges = (
+            _placed(ranked, going)
+            .groupBy("of", "range")
+            .agg(F.sum("size").alias("words"), F.count("*").alias("n"), F.first("left").alias("left"))
+            .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
+            .where("before + words > left")
+            .withColumn("since", F.sum("n").over(in_order) - F.col("n"))
+            .where(F.col("since") < TRIED)
+        )
+        # One row per source.
+        cuts = {r["of"]: r for r in ranges.groupBy("of").agg(F.min("range").alias("first"), F.max("range").alias("last"), F.min("before").alias("before")).collect()}
+        tried = []
+        for source, first, last, least, left, _ in going:
+            cut = cuts.get(source)
+            found.append((source, first, cut["first"] - 1 if cut else last, least, left, False))
+            if cut:
+                tried.append((source, cut["first"], cut["last"], least, left - cut["before"], True))
+        found += tried
+        columns = _placed(ranked, tried).select("of", "rank", "hash", "size", "left")
+        taken = columns.groupBy("of").applyInArrow(
+            lambda docs: _try_in_turn(docs).select(["of", "size", "extra"]), "of string, size long, extra int"
+        )
+        words = {r["of"]: r["words"] for r in taken.groupBy("of").agg(F.sum(F.col("size") * F.col("extra")).alias("words")).collect()} if tried else {}
+        going = [(source, last + 1, RANGES, 1, left - words.get(source, 0), False) for source, _, last, _, left, _ in tried]
+        going = [x for x in going if x[4] >= 1]
+    return found
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``doc_id``, ``size`` (words; 0 for a null text), ``source_size``,
     ``target`` (words of its source), ``copies`` and ``taken`` (words). A
     source's taken words stay below its target by less than the shortest
-    document that was left out near the end of the ranking. The same input
-    gives the same mix. Repeated rows count as documents of their own.
+    document with words that was left out. The same input gives the same mix.
+    Repeated rows count as documents of their own.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)).cast("long"), F.lit(0))
@@ -55,53 +116,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     # One row per source.
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, most)
-    plan = []
+    plan, to_draw = [], {}
     for source, words in sizes.items():
         copies = targets[source] / words if words else 0.0
         whole = int(copies + 1e-9)
         plan.append((source, words, targets[source], whole, max(0.0, copies - whole)))
+        if copies > whole:
+            to_draw[source] = targets[source] - whole * words
     plan = spark.createDataFrame(plan, "of string, source_size long, target double, whole int, chance double")
 
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 11) + 0.5) / float(2**53)
+    uniform = (F.shiftrightunsigned("hash", 11) + 0.5) / float(2**53)
     odds = uniform / (1 - uniform) / (F.col("chance") / (1 - F.col("chance")))
     ranked = (
-        rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
+        rows.withColumn("hash", F.xxhash64("doc_id", "size", F.lit(seed)))
+        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
         .withColumn("range", F.floor(F.col("rank") * RANGES))
     )
-    in_order = Window.partitionBy("of").orderBy("range")
-    ranges = (
-        ranked.where("chance > 0")
-        .groupBy("of", "range")
-        .agg(F.sum("size").alias("words"), F.count("*").alias("n"), F.first("target").alias("target"), F.first("whole").alias("whole"), F.first("source_size").alias("source_size"))
-        .withColumn("to_draw", F.col("target") - F.col("whole") * F.col("source_size"))
-        .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
-        .withColumn("full", F.col("before") + F.col("words") <= F.col("to_draw"))
-        .withColumn("since", F.sum(F.when(~F.col("full"), F.col("n")).otherwise(0)).over(in_order) - F.col("n"))
-        .select(
-            F.col("of").alias("range_of"),
-            F.col("range").alias("own_range"),
-            "full",
-            (~F.col("full") & (F.col("since") < FILLERS)).alias("near"),
-            F.min(F.when(~F.col("full"), F.col("to_draw") - F.col("before"))).over(Window.partitionBy("of")).alias("unused"),
-            F.max(F.when(~F.col("full"), F.col("to_draw") - F.col("before"))).over(Window.partitionBy("of")).alias("left"),
-        )
-    )
-    drawn = ranked.join(ranges, F.col("of").eqNullSafe(F.col("range_of")) & (F.col("range") == F.col("own_range")), "left")
-
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["rank", "doc_id", "size"], kind="stable")
-        left, extra = group["left"].iloc[0], []
-        for words in group["size"]:
-            extra.append(int(words <= left))
-            left -= words * extra[-1]
-        return group.assign(extra=extra)[["doc_id", "size", "source_size", "target", "whole", "extra"]]
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    near = drawn.where("near").select("of", "doc_id", "size", "source_size", "target", "whole", "rank", "left")
     columns = ["doc_id", "size", "source_size", "target", "whole"]
-    filled = near.groupBy("of").applyInPandas(fill, f"doc_id {kind}, size long, source_size long, target double, whole int, extra int")
-    others = drawn.where("near is null or not near").select(*columns, F.coalesce(F.col("full"), F.lit(False)).cast("int").alias("extra"))
+    drawn = _placed(ranked, _stretches(ranked, to_draw), "left")
+    tried = drawn.where("tried").select("of", "first", "rank", "hash", "left", *columns)
+    filled = tried.groupBy("of", "first").applyInArrow(lambda docs: _try_in_turn(docs).select([*columns, "extra"]), tried.select(*columns).schema.add("extra", IntegerType()))
+    others = drawn.where("tried is null or not tried").select(*columns, F.col("tried").isNotNull().cast("int").alias("extra"))
     copies = F.col("whole") + F.col("extra")
     return others.union(filled).select("doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
