@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.llm.common import written
 
 #: Longest n-gram counted.
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Characters of text in a chunk, and behind each partition of the count table.
 CHUNK = 8_000_000
@@ -106,8 +106,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            of = batch.column(1).to_numpy()
-            texts = batch.column(0).to_pylist()
+            of = batch.column(2).to_numpy()
+            texts = batch.column(1).to_pylist()
             for chunk in np.unique(of):
                 found = [k for i in np.flatnonzero(of == chunk) for k in ngram_keys(texts[i], order, partition_bits)]
                 keys, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -145,7 +145,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         return pa.table({"doc_id": texts.column("doc_id"), "n_words": pa.array(n_words, pa.int64()), "partial": pa.array(partial, pa.float64()), "alone": pa.array(alone, pa.int64())})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    questions = dealt.select("text", "chunk").mapInArrow(ask, "partition bigint, chunk bigint, keys binary, counts binary")
+    # Both uses of the dealt documents take the same columns, so that Spark shuffles them once.
+    questions = dealt.mapInArrow(ask, "partition bigint, chunk bigint, keys binary, counts binary")
     answers = questions.groupBy("partition").applyInArrow(answer, "partition bigint, chunk bigint, keys binary, totals binary")
     summed = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(add_up, f"doc_id {kind}, n_words bigint, partial double, alone bigint")
     summed = written(summed, "scores")

@@ -101,5 +101,5 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """How well the word pairs of all other documents predict each document."""
+    """How well the runs of up to three words of all other documents predict each document."""
     return backoff_scores(_documents(spark, tables))
