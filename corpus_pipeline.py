@@ -2,26 +2,30 @@
 
 Each stage takes the session, the documents that are left and the folder of
 tables, and returns the documents that go on; the last one returns where each
-piece of text lies in the packed sequences. Rows that share a ``doc_id`` stay
-or go together.
+piece of text lies in the packed sequences. Every row counts as a document of
+its own, also if it shares its ``doc_id`` with others or has none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import jobs
-from strata.llm.common import written
+from strata.llm.common import ROW, numbered, written
 from strata.llm.exact_dedup import exact_copies
 from strata.llm.mixing import mixed_documents
 from strata.llm.near_dedup import near_copies
 from strata.llm.quality_rules import with_quality
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    kept = decisions.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def _kept(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``copies`` keeps. It gets ids that hold the row's number too, so that each is decided on alone."""
+    rows = numbered(docs)
+    decisions = copies(rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text"))
+    return rows.join(decisions.where("kept").select(f"doc_id.{ROW}"), ROW, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,12 +35,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each set of equal texts."""
-    return _kept(docs, exact_copies(docs))
+    return _kept(docs, exact_copies)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _kept(docs, near_copies(docs))
+    return _kept(docs, near_copies)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -7,9 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.session import run_dir
 
+#: Column that tells rows apart whose ids are equal or null.
+ROW = "_row_number"
+
 
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
@@ -23,6 +27,11 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` with a number of its own for each row, in the column ``ROW``."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def binary_column(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """One binary value per row: ``sizes`` consecutive elements of ``data`` each."""
     offsets = np.zeros(len(sizes) + 1, dtype=np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from strata.llm.common import written
+from strata.llm.common import ROW, numbered, written
 
 #: Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -101,18 +101,19 @@ def _stretches(ranked: DataFrame, to_draw: dict[str | None, float]) -> list[tupl
     return found
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17, carried: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document.
 
     Returns ``doc_id``, ``size`` (words; 0 for a null text), ``source_size``,
     ``target`` (words of its source), ``copies`` and ``taken`` (words). A
     source's taken words stay below its target by less than the shortest
     document with words that was left out. The same input gives the same mix.
-    Repeated rows count as documents of their own.
+    Repeated rows count as documents of their own. Columns of ``docs`` named in
+    ``carried`` are returned too.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)).cast("long"), F.lit(0))
-    rows = written(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    rows = written(docs.select("doc_id", *carried, "source", size.alias("size"), F.xxhash64("doc_id", "text", F.lit(seed)).alias("hash")), "sizes")
     # One row per source.
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = source_targets(sizes, weights, most)
@@ -128,22 +129,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     uniform = (F.shiftrightunsigned("hash", 11) + 0.5) / float(2**53)
     odds = uniform / (1 - uniform) / (F.col("chance") / (1 - F.col("chance")))
     ranked = (
-        rows.withColumn("hash", F.xxhash64("doc_id", "size", F.lit(seed)))
-        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
+        rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
         .withColumn("range", F.floor(F.col("rank") * RANGES))
     )
-    columns = ["doc_id", "size", "source_size", "target", "whole"]
+    columns = ["doc_id", *carried, "size", "source_size", "target", "whole"]
     drawn = _placed(ranked, _stretches(ranked, to_draw), "left")
     tried = drawn.where("tried").select("of", "first", "rank", "hash", "left", *columns)
     filled = tried.groupBy("of", "first").applyInArrow(lambda docs: _try_in_turn(docs).select([*columns, "extra"]), tried.select(*columns).schema.add("extra", IntegerType()))
     others = drawn.where("tried is null or not tried").select(*columns, F.col("tried").isNotNull().cast("int").alias("extra"))
     copies = F.col("whole") + F.col("extra")
-    return others.union(filled).select("doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return others.union(filled).select(*columns[:-1], copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
-    """The documents of the mix: each row as often as the mix takes it. Rows that share an id are taken alike."""
-    copies = mix_sources(docs, **how).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = docs.alias("d").join(copies.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")))
-    return taken.select("d.*", F.explode(F.sequence(F.lit(1), F.col("m.copies"))).alias("_copy")).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """The documents of the mix: each row as often as the mix takes it."""
+    rows = numbered(docs)
+    copies = mix_sources(rows, carried=(ROW,), **how).where("copies > 0").select(ROW, "copies")
+    taken = rows.join(copies.withColumnRenamed("copies", "_copies"), ROW)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
