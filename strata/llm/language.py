@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import runs
 
-#: Documents to learn from, at most.
+#: Documents to learn each language from, about, at most.
 SAMPLE = 8_000
 BUCKETS = 1 << 16
 LETTER = re.compile(r"[^\W\d_]")
@@ -95,7 +95,10 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, most: int = SAMPLE) -> LanguageModel:
-    """Learn from up to ``most`` documents with a text and a language, picked by a hash of their id."""
+    """Learn from about ``most`` documents of each language, picked by a hash, or from all if it has fewer.
+
+    Every language of a document with a text is learned, however rare it is.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -108,8 +111,10 @@ def fit_languages(docs: DataFrame, most: int = SAMPLE) -> LanguageModel:
             yield pa.record_batch([pa.array([*totals]), pa.array([v.astype("<i8").tobytes() for v in totals.values()])], names=["lang", "counts"])
 
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    picked = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-    sample = known.join(F.broadcast(picked), "doc_id").select("lang", "text").repartition(4)
+    known = known.select("lang", "text", (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(2**53)).alias("place"))
+    # The least place counts too, so that no language is left without a document.
+    bounds = known.groupBy(F.col("lang").alias("of")).agg(F.greatest(F.lit(most) / F.count("*"), F.min("place")).alias("bound"))
+    sample = known.join(F.broadcast(bounds), (F.col("lang") == F.col("of")) & (F.col("place") <= F.col("bound"))).select("lang", "text").repartition(4)
     counts: dict[str, np.ndarray] = {}
     for row in sample.mapInArrow(count, "lang string, counts binary").toLocalIterator():  # four rows per language at most
         counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], dtype="<i8")
