@@ -15,10 +15,13 @@ from strata.llm.backoff_scores import backoff_scores
 from strata.llm.exact_dedup import exact_copies
 from strata.llm.labelled import held_out
 from strata.llm.language import fit_languages, with_language
+from strata.llm.lexical_search import best_documents
 from strata.llm.mixing import mix_sources
 from strata.llm.near_dedup import near_copies
 from strata.llm.packing import pack, token_pieces
 from strata.llm.quality_rules import RuleEnsemble, fit_rules, with_quality
+from strata.llm.target_sampling import resample_to_target
+from strata.llm.token_counts import token_counts
 from strata.llm.token_store import read_token_store, token_ids, write_token_store
 from strata.llm.tokens import read_spec
 from strata.llm.toxicity import fit_grammar, with_toxicity
@@ -103,3 +106,20 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How well the runs of up to three words of all other documents predict each document."""
     return backoff_scores(_documents(spark, tables))
+
+
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return best_documents(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Weight every document by its likeness to the benchmark texts and draw a twentieth of them."""
+    drawn = resample_to_target(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    counts = token_counts(_documents(spark, tables), _tokenizer("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)

@@ -40,7 +40,7 @@ class _Numbers(dict):
         return number
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """Code points that stand for bytes without a printable character: 256 and up, in order."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     return {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in printable)}
@@ -57,12 +57,12 @@ class _WordTokenizer:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.lower = bool(spec["model"].get("end_of_word_suffix"))
-        edge = spec["model"]["end_of_word_suffix"] if self.lower else chr(_byte_letters()[32])
+        edge = spec["model"]["end_of_word_suffix"] if self.lower else chr(byte_letters()[32])
         self.edges = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
         for token, number in tokenizer.get_vocab().items():
             self.edges[number] = token.endswith(edge) if self.lower else token.startswith(edge)
         self.edge = edge
-        self.letters = {k: v for k, v in _byte_letters().items() if k > 32}
+        self.letters = {k: v for k, v in byte_letters().items() if k > 32}
         self.tokenizer = Tokenizer(tokenizer.model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
 
