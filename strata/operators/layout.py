@@ -77,6 +77,9 @@ def zorder_key(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> Da
         staged = Bucketizer(splits=splits, inputCol=f"__o{i}", outputCol=f"__b{i}", handleInvalid="keep").transform(
             staged
         )
+        # A column with few values has fewer buckets; spread over all numbers, they count as much as another's.
+        spread = n / (len(splits) - 1)
+        staged = staged.withColumn(f"__b{i}", F.floor(F.col(f"__b{i}") * spread))
     key = F.lit(0).cast("long")
     k = len(columns)
     for b in range(bits):

@@ -241,12 +241,17 @@ def upsert_versions(
     last changed the values; ``kept`` columns and the insert time come from
     the version that inserted the key; the status is 'U' once the values
     changed after the insert. Equal values resent by a later file change
-    nothing, nor do versions before the one the stored row came from. ``batch`` must hold at most one row per key and version, and no
-    NULL keys.
+    nothing, nor do versions before the one the stored row came from: those
+    are left out first, so a file loaded again never brings old values back.
+    ``batch`` must hold at most one row per key and version, and no NULL keys.
 
-    Only the batch is windowed; the target takes part in a single join.
+    Only the batch is windowed; the target takes part in two joins on its keys.
     """
     stamp_names = stamps.names
+    if target is not None and all(c in target.columns for c in version_order):
+        stored = target.select(*[F.col(f"`{k}`") for k in keys], F.struct(*[F.col(c).cast(batch.schema[c].dataType).alias(c) for c in version_order]).alias("__stored"))
+        since = F.coalesce(F.struct(*version_order) >= F.col("__stored"), F.lit(True))
+        batch = batch.join(stored, keys, "left").where(since).drop("__stored")
     value_cols = [
         c for c in batch.columns if c not in keys and c not in carried and c not in kept and c not in stamp_names
     ]
@@ -268,7 +273,6 @@ def upsert_versions(
         F.max_by(F.when(F.col("__chg"), carried_struct), F.when(F.col("__chg"), ordering)).alias("__change_carried"),
         F.min_by(kept_struct, ordering).alias("__first_kept"),
         F.max(F.col("__chg")).alias("__changed_within"),
-        F.max(ordering).alias("__version"),
     )
     now_lit = F.lit(now).cast("timestamp")
     null_ts = F.lit(None).cast("timestamp")
@@ -302,12 +306,7 @@ def upsert_versions(
             )
     changed_within = F.coalesce(F.col("b.__changed_within"), F.lit(False))
     is_insert = ~has_t & has_b
-    # A file loaded again, or late, must not bring back values that a later one replaced.
-    current = F.lit(True)
-    if all(c in target.columns for c in version_order):
-        stored = F.struct(*[F.col(f"t.`{c}`").cast(types[c]).alias(c) for c in version_order])
-        current = F.coalesce(F.col("b.__version") >= stored, F.lit(True))
-    is_update = has_t & has_b & current & (first_differs | changed_within)
+    is_update = has_t & has_b & (first_differs | changed_within)
     # The version that last changed the values: a change inside the batch, or
     # else the batch's first version when it differs from the target.
     change_carried = F.coalesce(F.col("b.__change_carried"), F.col("b.__first_carried"))
@@ -369,6 +368,7 @@ def mirror_table(
     stamps: Stamps = TRANSFORMED_STAMPS,
     blank_aware: bool = True,
     uncompared: tuple[str, ...] = ("raw_table_id",),
+    widen: bool = True,
 ) -> DataFrame:
     """Make ``target`` mirror ``source``: upsert by key with stamps, then drop
     keys gone from the source, fused into one left join from the source's
@@ -378,9 +378,18 @@ def mirror_table(
     ``uncompared`` columns (the pointer to the bronze row, which every load
     renews) never make a row count as changed; they take the source's value
     when the row is inserted or updated and keep the target's otherwise.
-    Columns of ``target`` that the source lacks stay, as NULL.
+    An existing target keeps its columns: one that the source lacks counts as
+    NULL there, so a stored value in it is a change. Source columns that the
+    target lacks are added, or ignored without ``widen``. Names are compared
+    ignoring case.
     """
     src = source
+    if target is not None:
+        spelled = {c.lower(): c for c in target.columns}
+        src = source.toDF(*[spelled.get(c.lower(), c) for c in source.columns])
+        added = [c for c in src.columns if c not in target.columns] if widen else []
+        schema = T.StructType([*target.schema.fields, *(src.schema[c] for c in added)])
+        src = sync_columns(src, schema, audit=(*stamps.names, *uncompared))
     for k in keys:
         src = src.where(F.col(k).isNotNull())
     now_lit = F.lit(now).cast("timestamp")
@@ -441,6 +450,7 @@ def mirror_multi_source(
     product_column: str = "healthcare_product_name",
     renames: dict[str, str] | None = None,
     drop_temporal: bool = True,
+    widen: bool = True,
 ) -> DataFrame:
     """Mirror per-product bronze tables into one table keyed by id and product.
 
@@ -460,6 +470,6 @@ def mirror_multi_source(
         return mirror_table(union, None, list(keys), now)
     products = [product_of_table(name) for name, df in sources.items() if df is not None]
     in_scope = F.col(product_column).isin(products)
-    mirrored = mirror_table(union, target.where(in_scope), list(keys), now)
+    mirrored = mirror_table(union, target.where(in_scope), list(keys), now, widen=widen)
     untouched = target.where(~in_scope | F.col(product_column).isNull())
     return mirrored.unionByName(untouched, allowMissingColumns=True)

@@ -6,13 +6,20 @@ the combined effect of upserting the files one after another, snapshot tables
 replace exactly the partitions of the files in the batch. Loaded files move to
 ``processed/yyyy/MM/dd`` only after the table was written, so a failed run
 loads them again and loses nothing.
+
+A file that cannot be read stops the run there: the files before it are loaded
+and archived, it and all later ones stay in place for the next run, and
+:class:`LoadStopped` tells which file it was.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +31,7 @@ from strata.operators.merge import BRONZE_STAMPS, dedupe_latest, upsert_versions
 from strata.operators.schema import LINEAGE_COLUMNS, new_columns, sync_columns
 from strata.sources.catalog import (
     add_columns,
+    append_rows,
     buckets_for,
     replace_partitions,
     table_buckets,
@@ -31,14 +39,11 @@ from strata.sources.catalog import (
     write_table,
 )
 from strata.sources.files import move_files
+from strata.sources.keyed import keyed_rows, replace_buckets, touched_buckets, write_keyed
 from strata.sources.readers import read_delimited_grouped, read_json
 from strata.sources.workbooks import read_xlsx
 
 
-# Buckets of a keyed bronze table created by a stream, when the caller does not choose a count.
-DEFAULT_KEY_BUCKETS = 16
-
-
 @dataclass(frozen=True)
 class LandedFile:
     name: str
@@ -199,6 +204,7 @@ def merge_keyed_batch(
     order_within_file: list[Column],
     now: _dt.datetime,
     partitions: int | None = None,
+    touched: list[int] | None = None,
 ) -> DataFrame:
     """Next state of a keyed bronze table after applying ``rows`` (carrying ``__file``).
 
@@ -208,7 +214,8 @@ def merge_keyed_batch(
 
     With ``partitions`` (the table's bucket count) the batch is hashed on the
     keys once, which serves the per-file deduplication, the per-key version
-    window and the join with the bucketed table alike.
+    window and the join with the bucketed table alike. With ``touched`` (the
+    buckets that ``rows`` fall into) only those buckets are read and returned.
     """
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
@@ -222,7 +229,7 @@ def merge_keyed_batch(
         spelled = {c.lower(): c for c in spark.table(table).columns}
         batch = batch.toDF(*[spelled.get(c.lower(), c) for c in batch.columns])
         add_columns(spark, table, new_columns(spark.table(table).schema, batch.schema))
-        target = spark.table(table)
+        target = keyed_rows(spark, table, touched)
     merged = upsert_versions(
         batch.drop("raw_changestatus", "raw_ingestiondtc", "raw_updatedtc"),
         target,
@@ -238,6 +245,125 @@ def merge_keyed_batch(
     return merged.select(*[f"`{c}`" for c in order])
 
 
+def merge_into_table(
+    spark: SparkSession,
+    rows: DataFrame,
+    table: str,
+    keys: list[str],
+    order_within_file: list[Column],
+    root: str,
+    now: _dt.datetime,
+    buckets: int,
+) -> None:
+    """Merge landed ``rows`` into a keyed bronze table, created in ``buckets`` buckets if absent.
+
+    Of an existing table only the buckets that the rows fall into are read and rewritten.
+    """
+    if table_exists(spark, table):
+        n = table_buckets(spark, table) or buckets
+        touched = touched_buckets(spark, table, rows, keys)
+        if touched:
+            merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=n, touched=touched)
+            replace_buckets(spark, table, merged, root, keys, touched)
+    else:
+        merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
+        write_keyed(spark, table, merged, root, keys, buckets)
+
+
+class LoadStopped(Exception):
+    """A landed file could not be read. The files before it are loaded; it and all later ones wait for the next run."""
+
+    def __init__(self, file: LandedFile, cause: Exception):
+        super().__init__(f"{file.name}: {cause}")
+        self.file = file
+
+
+def in_load_order(spark: SparkSession, files: list[LandedFile]) -> list[LandedFile]:
+    """Files by load date, then name: the order in which they count."""
+    if not files:
+        return []
+    names = spark.createDataFrame([(i, f.name) for i, f in enumerate(files)], "place int, name string")
+    return [files[r["place"]] for r in names.orderBy(filename_load_date(F.col("name")), "name").collect()]
+
+
+def first_unreadable(files: list[LandedFile], read: Callable[[list[LandedFile]], DataFrame]) -> tuple[int, Exception] | None:
+    """Place and error of the first file that cannot be read, or None.
+
+    Halves what may hold it, so all files are read about twice at most.
+    """
+
+    def error_in(some: list[LandedFile]) -> Exception | None:
+        try:
+            read(some).write.format("noop").mode("overwrite").save()
+        except (PySparkException, Py4JError) as error:
+            return error
+        return None
+
+    error, first, last = error_in(files), 0, len(files)
+    if error is None:
+        return None
+    while last - first > 1:
+        middle = (first + last) // 2
+        found = error_in(files[first:middle])
+        first, last = (first, middle) if found else (middle, last)
+    return first, error_in(files[first:last]) or error
+
+
+def load_up_to_failure(
+    spark: SparkSession,
+    files: list[LandedFile],
+    read: Callable[[list[LandedFile]], DataFrame],
+    load: Callable[[list[LandedFile]], None],
+) -> tuple[list[LandedFile], LoadStopped | None]:
+    """``load`` all files, or those before the first unreadable one. Returns the loaded files and what stopped the run.
+
+    Any failure that no single file explains is raised, with nothing loaded.
+    """
+    try:
+        load(files)
+        return files, None
+    except (PySparkException, Py4JError):
+        ordered = in_load_order(spark, files)
+        found = first_unreadable(ordered, read)
+        if found is None:
+            raise
+    place, cause = found
+    if place:
+        load(ordered[:place])
+    return ordered[:place], LoadStopped(ordered[place], cause)
+
+
+LOAD_LOG = "table_name string, started_dtc timestamp, file_name string, status string, file_rows bigint, table_rows bigint, error string"
+
+
+def log_load(
+    spark: SparkSession,
+    log: str,
+    root: str,
+    table: str,
+    now: _dt.datetime,
+    loaded: list[LandedFile],
+    rows: DataFrame | None,
+    stopped: LoadStopped | None,
+) -> None:
+    """Append a run to the load log: a row per loaded file with its rows and the table's after the run, and
+    one for the file that stopped the run, with the error. ``rows`` are those of the loaded files."""
+    table_rows = spark.table(table).count() if table_exists(spark, table) else 0
+    entries = [(table, now, f.name, "loaded", table_rows, None) for f in loaded]
+    entries += [(table, now, stopped.file.name, "failed", table_rows, str(stopped))] if stopped else []
+    runs = spark.createDataFrame(entries, "table_name string, started_dtc timestamp, file_name string, status string, table_rows bigint, error string")
+    if rows is None:
+        counted = runs.withColumn("file_rows", F.lit(0).cast("bigint"))
+    else:
+        counted = runs.join(rows.groupBy(F.col("__file").alias("file_name")).agg(F.count("*").alias("file_rows")), "file_name", "left")
+    file_rows = F.when(F.col("status") == "loaded", F.coalesce("file_rows", F.lit(0))).alias("file_rows")
+    entry = counted.select("table_name", "started_dtc", "file_name", "status", file_rows, "table_rows", "error")
+    if table_exists(spark, log):
+        append_rows(spark, log, entry)
+    else:
+        write_table(spark, log, entry, root)
+
+
 def load_keyed(
     spark: SparkSession,
     folder: str,
@@ -251,33 +377,46 @@ def load_keyed(
     archive: bool = True,
     buckets: int | None = None,
     schema: T.StructType | None = None,
+    log: str | None = None,
 ) -> DataFrame:
     """Load every matching landed file into a keyed bronze table (upsert, never delete).
 
     The table is created from the first run and widened for new columns; each
     key ends with the values of the last file that carried it, and its file
-    name and load date name the file that last changed it.
+    name and load date name the file that last changed it. Files without
+    columns are archived as done without loading.
+
+    The table is stored in buckets of its keys (see :mod:`strata.sources.keyed`):
+    a later load reads and rewrites only the buckets it touches, and shuffles
+    only its own batch. A new table gets ``buckets`` or, by default, about one
+    per 256 MB of the first batch.
 
-    The table is stored bucketed on its keys, so each later load shuffles
-    only its own batch: the merge join reads the table in place. An existing
-    table keeps its bucket count; a new one gets ``buckets`` or, by default,
-    about one bucket per 256 MB of the first batch. Files without columns are
-    archived as done without loading.
+    Raises :class:`LoadStopped` at a file that cannot be read, after the files
+    before it were loaded and archived. ``log`` names a table that records
+    every run, failed ones with their error.
     """
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
-    if files:
-        if table_exists(spark, table):
-            buckets = table_buckets(spark, table)
-        elif not buckets:
-            buckets = buckets_for(sum(f.size for f in files))
-        rows = read_landed(spark, files, fmt, folder, listed, prefix, schema)
+    if not files:
+        return keyed_rows(spark, table)
+
+    def read(some: list[LandedFile]) -> DataFrame:
+        whole = len(some) == len(files)
+        return read_landed(spark, some, fmt, folder if whole else None, listed if whole else None, prefix, schema)
+
+    def load(some: list[LandedFile]) -> None:
+        rows = read(some)
         if rows.columns != ["__file"]:
-            merged = merge_keyed_batch(spark, rows, table, keys, order_within_file, now, partitions=buckets)
-            write_table(spark, table, merged, root, bucket_by=(buckets, keys) if buckets else None)
-        if archive:
-            archive_loaded(spark, files, now.date())
-    return spark.table(table)
+            merge_into_table(spark, rows, table, keys, order_within_file, root, now, buckets or buckets_for(sum(f.size for f in some)))
+
+    loaded, stopped = load_up_to_failure(spark, files, read, load)
+    if log:
+        log_load(spark, log, root, table, now, loaded, read(loaded) if loaded else None, stopped)
+    if archive:
+        archive_loaded(spark, loaded, now.date())
+    if stopped:
+        raise stopped
+    return keyed_rows(spark, table)
 
 
 def load_snapshots(
@@ -300,29 +439,37 @@ def load_snapshots(
     is deleted. Rows are rebalanced by file first, so each file's rows land in
     few compact parquet files per load, and a very large file is split over
     several tasks. Files without columns are archived as done without loading.
+    Raises :class:`LoadStopped` as :func:`load_keyed` does.
     """
     listed = list_landed(spark, folder)
     files = matching_files(listed, prefix, fmt)
     if not files:
         return spark.table(table)
-    rows = read_landed(spark, files, fmt, folder, listed, prefix, schema)
-    # Rows of a file land together; adaptive execution splits a file holding
-    # a large share of the batch over several tasks and merges small ones.
-    batch = with_lineage(rows, now).hint("rebalance", "raw_filename")
-    if len([c for c in batch.columns if c not in LINEAGE_COLUMNS]) == 0:
-        if archive:
-            archive_loaded(spark, files, now.date())
-        return spark.table(table)
-    if not table_exists(spark, table):
-        write_table(spark, table, batch, root, partition_by=["raw_filename"])
-    else:
+
+    def read(some: list[LandedFile]) -> DataFrame:
+        whole = len(some) == len(files)
+        return read_landed(spark, some, fmt, folder if whole else None, listed if whole else None, prefix, schema)
+
+    def load(some: list[LandedFile]) -> None:
+        # Rows of a file land together; adaptive execution splits a file holding
+        # a large share of the batch over several tasks and merges small ones.
+        batch = with_lineage(read(some), now).hint("rebalance", "raw_filename")
+        if len([c for c in batch.columns if c not in LINEAGE_COLUMNS]) == 0:
+            return
+        if not table_exists(spark, table):
+            write_table(spark, table, batch, root, partition_by=["raw_filename"])
+            return
         spelled = {c.lower(): c for c in spark.table(table).columns}
         batch = batch.toDF(*[spelled.get(c.lower(), c) for c in batch.columns])
         add_columns(spark, table, new_columns(spark.table(table).schema, batch.schema))
         padded = sync_columns(batch, spark.table(table).schema, audit=())
-        replace_partitions(spark, table, padded, root, "raw_filename", [f.name for f in files])
+        replace_partitions(spark, table, padded, root, "raw_filename", [f.name for f in some])
+
+    loaded, stopped = load_up_to_failure(spark, files, read, load)
     if archive:
-        archive_loaded(spark, files, now.date())
+        archive_loaded(spark, loaded, now.date())
+    if stopped:
+        raise stopped
     return spark.table(table)
 
 

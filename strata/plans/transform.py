@@ -1,8 +1,8 @@
 """Jobs that mirror bronze tables into stored transformed tables.
 
-The target is read from the catalog (absent on the first run), mirrored and
-written as a new version bucketed on its keys, so the next run's join reads it
-without shuffling it; the catalog entry moves only after the write succeeded.
+The target is stored in buckets of its keys (see :mod:`strata.sources.keyed`),
+so the next run's join reads it without shuffling it, and a run rewrites only
+the buckets in which a row was inserted, changed or deleted.
 """
 
 from __future__ import annotations
@@ -10,18 +10,38 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
-
-from strata.operators.merge import mirror_bronze, mirror_multi_source
-from strata.sources.catalog import table_buckets, table_exists, write_table
-
-# Buckets of a new transformed table when the caller does not choose a count.
-DEFAULT_BUCKETS = 16
-
-
-def _buckets(spark: SparkSession, table: str, buckets: int | None) -> int:
-    if table_exists(spark, table):
-        return table_buckets(spark, table) or buckets or DEFAULT_BUCKETS
-    return buckets or DEFAULT_BUCKETS
+from pyspark.sql import functions as F
+
+from strata.operators.merge import TRANSFORMED_STAMPS, mirror_multi_source, mirror_table, upsert
+from strata.operators.schema import new_columns, standardize_raw
+from strata.sources.catalog import add_columns as widen_table
+from strata.sources.catalog import table_buckets, table_exists
+from strata.sources.keyed import BUCKET, DEFAULT_BUCKETS, key_bucket, keyed_rows, replace_buckets, touched_buckets, write_keyed
+
+
+def _changed_buckets(spark: SparkSession, table: str, mirrored: DataFrame, keys: list[str], now: _dt.datetime) -> list[int]:
+    """Buckets whose rows differ between the stored table and its next state: some were stamped just now, or are gone."""
+    n = table_buckets(spark, table) or DEFAULT_BUCKETS
+    if BUCKET not in spark.table(table).columns:
+        return list(range(n))
+    stamped = F.lit(now).cast("timestamp").isin(F.col(TRANSFORMED_STAMPS.inserted), F.coalesce(TRANSFORMED_STAMPS.updated, TRANSFORMED_STAMPS.inserted))
+    after = mirrored.groupBy(key_bucket(keys, n).alias(BUCKET)).agg(F.count("*").alias("rows"), F.max(stamped).alias("stamped"))
+    before = spark.table(table).groupBy(BUCKET).agg(F.count("*").alias("stored"))
+    changed = F.col("stamped") | ~F.col("rows").eqNullSafe(F.col("stored"))
+    return sorted(r[0] for r in after.join(before, BUCKET, "full_outer").where(F.coalesce(changed, F.lit(True))).select(BUCKET).collect())
+
+
+def _mirrored(spark: SparkSession, table: str, root: str, now: _dt.datetime, keys: list[str], buckets: int | None, mirror) -> DataFrame:
+    """Store what ``mirror`` makes of the target (None on the first run) and return the table."""
+    if not table_exists(spark, table):
+        write_keyed(spark, table, mirror(None), root, keys, buckets or DEFAULT_BUCKETS)
+        return keyed_rows(spark, table)
+    changed = _changed_buckets(spark, table, mirror(keyed_rows(spark, table)), keys, now)
+    if changed:
+        n = table_buckets(spark, table) or DEFAULT_BUCKETS
+        state = mirror(keyed_rows(spark, table, changed)).where(key_bucket(keys, n).isin(changed))
+        replace_buckets(spark, table, state, root, keys, changed)
+    return keyed_rows(spark, table)
 
 
 def mirror_into(
@@ -35,12 +55,12 @@ def mirror_into(
     add_columns: dict[str, Column] | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Mirror one bronze table into ``table`` (created on the first run) and return it."""
-    target = spark.table(table) if table_exists(spark, table) else None
-    n = _buckets(spark, table, buckets)
-    out = mirror_bronze(bronze, target, now, keys, renames, add_columns)
-    write_table(spark, table, out, root, bucket_by=(n, list(keys)))
-    return spark.table(table)
+    """Mirror one bronze table into ``table`` (created on the first run) and return it.
+
+    A stored table keeps its columns: those the source lacks become NULL, new ones are ignored.
+    """
+    source = standardize_raw(bronze, renames).withColumns(add_columns or {})
+    return _mirrored(spark, table, root, now, list(keys), buckets, lambda target: mirror_table(source, target, list(keys), now, widen=False))
 
 
 def mirror_products_into(
@@ -54,12 +74,8 @@ def mirror_products_into(
     buckets: int | None = None,
 ) -> DataFrame:
     """Mirror per-product bronze tables into ``table``, deleting only within the
-    products supplied, and return it."""
-    target = spark.table(table) if table_exists(spark, table) else None
-    n = _buckets(spark, table, buckets)
-    out = mirror_multi_source(sources, target, now, keys, renames=renames)
-    write_table(spark, table, out, root, bucket_by=(n, list(keys)))
-    return spark.table(table)
+    products supplied, and return it. Columns are treated as :func:`mirror_into` does."""
+    return _mirrored(spark, table, root, now, list(keys), buckets, lambda target: mirror_multi_source(sources, target, now, keys, renames=renames, widen=False))
 
 
 def upsert_into(
@@ -79,10 +95,13 @@ def upsert_into(
     ``options`` are passed to :func:`strata.operators.merge.upsert` (added,
     generated columns, stamps, NULL-key handling).
     """
-    from strata.operators.merge import upsert
-
-    target = spark.table(table) if table_exists(spark, table) else None
-    n = _buckets(spark, table, buckets)
-    out = upsert(source, target, keys, now, ignore=ignore, order_by=order_by, **options)
-    write_table(spark, table, out, root, bucket_by=(n, keys))
-    return spark.table(table)
+    if not table_exists(spark, table):
+        out = upsert(source, None, keys, now, ignore=ignore, order_by=order_by, **options)
+        write_keyed(spark, table, out, root, keys, buckets or DEFAULT_BUCKETS)
+        return keyed_rows(spark, table)
+    touched = touched_buckets(spark, table, source, keys)
+    if touched:
+        out = upsert(source, keyed_rows(spark, table, touched), keys, now, ignore=ignore, order_by=order_by, **options)
+        widen_table(spark, table, new_columns(spark.table(table).schema, out.schema))
+        replace_buckets(spark, table, out, root, keys, touched)
+    return keyed_rows(spark, table)

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.dates import decode_uri_path
-from strata.plans.bronze import DEFAULT_KEY_BUCKETS, LandedFile, archive_loaded, landed_name_column, merge_keyed_batch
-from strata.sources.catalog import table_buckets, table_exists, write_table
+from strata.plans.bronze import LandedFile, archive_loaded, landed_name_column, merge_into_table
+from strata.sources.keyed import DEFAULT_BUCKETS
 
 
 def _utc_now() -> _dt.datetime:
@@ -39,12 +39,12 @@ def start_landing_stream(
     archive: bool = True,
     clock: Callable[[], _dt.datetime] = _utc_now,
     available_now: bool = True,
-    buckets: int | None = DEFAULT_KEY_BUCKETS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start loading every parquet file arriving in ``folder`` into ``table``.
 
     Rows with a NULL key are rejected. A new table gets ``buckets`` buckets on
-    its keys; an existing one keeps its own count. Loaded files move to
+    its keys; a batch rewrites only those it touches. Loaded files move to
     ``processed/yyyy/MM/dd`` after their batch was written. With
     ``available_now`` the query stops once everything present was loaded.
     """
@@ -65,9 +65,7 @@ def start_landing_stream(
             batch.unpersist()
             return
         session = batch.sparkSession
-        n = table_buckets(session, table) if table_exists(session, table) else buckets
-        merged = merge_keyed_batch(session, batch.drop("__path"), table, keys, order_within_file, now, partitions=n)
-        write_table(session, table, merged, root, bucket_by=(n, keys) if n else None)
+        merge_into_table(session, batch.drop("__path"), table, keys, order_within_file, root, now, buckets)
         batch.unpersist()
         if archive:
             files = [LandedFile(p.rsplit("/", 1)[-1], p) for p in paths]
