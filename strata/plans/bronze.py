@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.dates import decode_uri_path, filename_load_date
+from strata.functions.dates import archive_name, decode_uri_path, filename_load_date
 from strata.functions.names import check_unique, sanitize_name
 from strata.functions.values import surrogate_key
 from strata.operators.merge import BRONZE_STAMPS, dedupe_latest, upsert_versions
@@ -102,6 +102,26 @@ def archive_loaded(spark: SparkSession, files: list[LandedFile], run_date: _dt.d
     move_files(spark, moves)
 
 
+def stamp_landed_names(spark: SparkSession, folder: str, prefix: str, fmt: str, run_date: _dt.date) -> list[str]:
+    """Rename waiting files that always arrive under one name, so that each delivery stays its own snapshot.
+
+    ``report.json`` becomes ``report_<yyyyMMdd>.json``. Files whose name already
+    holds a load date keep it. Raises FileExistsError, with nothing renamed, if
+    an earlier delivery of that day still waits to be loaded. Returns the new names.
+    """
+    files = matching_files(list_landed(spark, folder), prefix, fmt)
+    if not files:
+        return []
+    names = spark.createDataFrame([(i, f.name) for i, f in enumerate(files)], "place int, name string")
+    undated = names.where(filename_load_date(F.col("name")) == "").select("place", archive_name("name", run_date).alias("stamped"))
+    stamped = {r["place"]: r["stamped"] for r in undated.collect()}
+    taken = {f.name for f in files} & set(stamped.values())
+    if taken:
+        raise FileExistsError(f"still waiting to be loaded: {sorted(taken)}")
+    move_files(spark, [(files[i].path, files[i].path.rsplit("/", 1)[0], name) for i, name in stamped.items()])
+    return sorted(stamped.values())
+
+
 def name_glob(prefix: str, fmt: str) -> str:
     """A file-name glob matching ``<prefix>*.<fmt>`` in any letter case."""
 

@@ -34,13 +34,14 @@ def _changed_buckets(spark: SparkSession, table: str, mirrored: DataFrame, keys:
 def _mirrored(spark: SparkSession, table: str, root: str, now: _dt.datetime, keys: list[str], buckets: int | None, mirror) -> DataFrame:
     """Store what ``mirror`` makes of the target (None on the first run) and return the table."""
     if not table_exists(spark, table):
-        write_keyed(spark, table, mirror(None), root, keys, buckets or DEFAULT_BUCKETS)
+        n = buckets or DEFAULT_BUCKETS
+        write_keyed(spark, table, mirror(None).repartition(n, *keys), root, keys, n)
         return keyed_rows(spark, table)
     changed = _changed_buckets(spark, table, mirror(keyed_rows(spark, table)), keys, now)
     if changed:
         n = table_buckets(spark, table) or DEFAULT_BUCKETS
         state = mirror(keyed_rows(spark, table, changed)).where(key_bucket(keys, n).isin(changed))
-        replace_buckets(spark, table, state, root, keys, changed)
+        replace_buckets(spark, table, state.repartition(n, *keys), root, keys, changed)
     return keyed_rows(spark, table)
 
 
@@ -96,8 +97,9 @@ def upsert_into(
     generated columns, stamps, NULL-key handling).
     """
     if not table_exists(spark, table):
+        n = buckets or DEFAULT_BUCKETS
         out = upsert(source, None, keys, now, ignore=ignore, order_by=order_by, **options)
-        write_keyed(spark, table, out, root, keys, buckets or DEFAULT_BUCKETS)
+        write_keyed(spark, table, out.repartition(n, *keys), root, keys, n)
         return keyed_rows(spark, table)
     touched = touched_buckets(spark, table, source, keys)
     if touched:
