@@ -18,19 +18,18 @@ from strata.llm.common import ROW, numbered, written
 from strata.llm.exact_dedup import exact_copies
 from strata.llm.mixing import mixed_documents
 from strata.llm.near_dedup import near_copies
-from strata.llm.quality_rules import with_quality
 
 
 def _kept(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``copies`` keeps. It gets ids that hold the row's number too, so that each is decided on alone."""
     rows = numbered(docs)
-    decisions = copies(rows.select(F.struct("doc_id", ROW).alias("doc_id"), "text"))
-    return rows.join(decisions.where("kept").select(f"doc_id.{ROW}"), ROW, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    decisions = copies(rows.select(F.struct("document.doc_id", ROW).alias("doc_id"), "document.text"))
+    return rows.join(decisions.where("kept").select(f"doc_id.{ROW}"), ROW, "left_semi").select("document.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return with_quality(docs, jobs.quality_rules(docs, tables), "_quality").where("_quality >= 0.5").drop("_quality")
+    return docs.where(jobs.quality_rules(docs, tables).text_score(F.col("text")) >= 0.5)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

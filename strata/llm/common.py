@@ -28,8 +28,8 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` with a number of its own for each row, in the column ``ROW``."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """Write each row of ``docs`` as the struct ``document``, with a number of its own in the column ``ROW``."""
+    return written(docs.select(F.monotonically_increasing_id().alias(ROW), F.struct("*").alias("document")), "numbered")
 
 
 def binary_column(data: np.ndarray, sizes: np.ndarray) -> pa.Array:

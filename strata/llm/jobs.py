@@ -105,7 +105,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How well the runs of up to three words of all other documents predict each document."""
-    return backoff_scores(_documents(spark, tables))
+    return backoff_scores(_documents(spark, tables)).select("doc_id", F.col("n_words").alias("word_count"), "score")
 
 
 def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,6 @@ harm.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from strata.llm.common import runs
 #: Documents to learn each language from, about, at most.
 SAMPLE = 8_000
 BUCKETS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -88,7 +86,7 @@ class LanguageModel:
         loss = np.log1p(np.exp(-4 * margins[:, None, :] * self.code)).sum(axis=2)
         chance = np.exp(loss.min(axis=1, keepdims=True) - loss)
         chance /= chance.sum(axis=1, keepdims=True)
-        unknown = np.array([LETTER.search(t or "") is None for t in texts], dtype=bool)
+        unknown = np.array([not any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
         best = np.where(unknown, 0.0, chance.max(axis=1))
         names = [UNKNOWN if u else self.languages[i] for u, i in zip(unknown, chance.argmax(axis=1))]
         return names, best, best < 0.6
@@ -107,17 +105,17 @@ def fit_languages(docs: DataFrame, most: int = SAMPLE) -> LanguageModel:
             for language in set(languages):
                 buckets, _ = _sequences([texts[i] for i in np.flatnonzero(languages == language)])
                 totals[language] = totals.get(language, 0) + np.bincount(buckets, minlength=BUCKETS)
-        if totals:
-            yield pa.record_batch([pa.array([*totals]), pa.array([v.astype("<i8").tobytes() for v in totals.values()])], names=["lang", "counts"])
+        for language, found in totals.items():
+            held = np.flatnonzero(found)
+            yield pa.record_batch([pa.array([language] * len(held), pa.string()), pa.array(held), pa.array(found[held])], names=["lang", "bucket", "n"])
 
     known = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     known = known.select("lang", "text", (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / float(2**53)).alias("place"))
     # The least place counts too, so that no language is left without a document.
     bounds = known.groupBy(F.col("lang").alias("of")).agg(F.greatest(F.lit(most) / F.count("*"), F.min("place")).alias("bound"))
-    sample = known.join(F.broadcast(bounds), (F.col("lang") == F.col("of")) & (F.col("place") <= F.col("bound"))).select("lang", "text").repartition(4)
-    counts: dict[str, np.ndarray] = {}
-    for row in sample.mapInArrow(count, "lang string, counts binary").toLocalIterator():  # four rows per language at most
-        counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], dtype="<i8")
+    sample = known.join(F.broadcast(bounds), (F.col("lang") == F.col("of")) & (F.col("place") <= F.col("bound"))).select("lang", "text")
+    found = sample.mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # a row per language and bucket at most
+    counts = {lang: np.bincount(own["bucket"], weights=own["n"], minlength=BUCKETS) for lang, own in found.groupby("lang")}
     return LanguageModel.fit(counts)
 
 

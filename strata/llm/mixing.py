@@ -2,8 +2,10 @@
 
 Every source has a target in words. Documents first get the whole copies that
 the target covers for all of the source; the rest is drawn by Pareto order
-sampling: documents are ranked by the odds of a random number over the odds
-of their inclusion, and taken in that order while they fit the target.
+sampling. A document's chance grows with its words, so that the target is met
+by few whole documents; those that are certain come first. Documents are
+ranked by the odds of a random number over the odds of their inclusion, and
+taken in that order while they fit the target.
 """
 
 from __future__ import annotations
@@ -45,6 +47,33 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...], most:
     return targets
 
 
+def chance_per_word(sizes: np.ndarray, docs: np.ndarray, words: float) -> float:
+    """The factor that makes ``min(1, factor * size)`` draw ``words`` on average.
+
+    ``docs`` counts the documents of each of the ``sizes``, which are above 0 and different.
+    """
+    order = np.argsort(-sizes)
+    size, n = sizes[order].astype(np.float64), docs[order].astype(np.float64)
+    # With the longest documents certain, the others share what these leave.
+    left = words - np.concatenate([[0.0], np.cumsum(size * n)[:-1]])
+    factor = left / np.cumsum((size**2 * n)[::-1])[::-1]
+    fits = factor * size <= 1
+    return float(factor[np.argmax(fits)]) if fits.any() else 1.0
+
+
+def _factors(rows: DataFrame, to_draw: dict[str | None, float]) -> dict[str | None, float]:
+    """The chance per word in each source of ``to_draw``. A task gets a row per size of a source."""
+    words = rows.sparkSession.createDataFrame(list(to_draw.items()), "of string, words double")
+    counts = rows.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
+
+    def factor(table: pa.Table) -> pa.Table:
+        found = chance_per_word(table.column("size").to_numpy(), table.column("n").to_numpy(), table.column("words")[0].as_py())
+        return pa.table({"of": table.column("of").slice(0, 1), "factor": pa.array([found], pa.float64())})
+
+    sized = counts.join(F.broadcast(words), F.col("source").eqNullSafe(F.col("of"))).select("of", "size", "n", "words")
+    return {r["of"]: r["factor"] for r in sized.groupBy("of").applyInArrow(factor, "of string, factor double").collect()}
+
+
 def _placed(ranked: DataFrame, stretches: list[tuple], how: str = "inner") -> DataFrame:
     """Documents with the stretch that may take them."""
     table = F.broadcast(ranked.sparkSession.createDataFrame(stretches, STRETCH))
@@ -121,16 +150,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     for source, words in sizes.items():
         copies = targets[source] / words if words else 0.0
         whole = int(copies + 1e-9)
-        plan.append((source, words, targets[source], whole, max(0.0, copies - whole)))
+        plan.append((source, words, targets[source], whole))
         if copies > whole:
             to_draw[source] = targets[source] - whole * words
-    plan = spark.createDataFrame(plan, "of string, source_size long, target double, whole int, chance double")
+    factors = _factors(rows, to_draw) if to_draw else {}
+    plan = spark.createDataFrame([(*p, factors.get(p[0], 0.0)) for p in plan], "of string, source_size long, target double, whole int, factor double")
 
     uniform = (F.shiftrightunsigned("hash", 11) + 0.5) / float(2**53)
-    odds = uniform / (1 - uniform) / (F.col("chance") / (1 - F.col("chance")))
+    chance = F.least(F.lit(1.0), F.col("factor") * F.col("size"))
+    # Odds over odds, as a number from 0 (certain) to 1 (never).
+    odds = uniform * (1 - chance)
     ranked = (
         rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
+        .withColumn("rank", odds / (odds + (1 - uniform) * chance))
         .withColumn("range", F.floor(F.col("rank") * RANGES))
     )
     columns = ["doc_id", *carried, "size", "source_size", "target", "whole"]
@@ -145,6 +177,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The documents of the mix: each row as often as the mix takes it."""
     rows = numbered(docs)
-    copies = mix_sources(rows, carried=(ROW,), **how).where("copies > 0").select(ROW, "copies")
-    taken = rows.join(copies.withColumnRenamed("copies", "_copies"), ROW)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    sized = rows.select(ROW, *(F.col(f"document.{c}") for c in ("doc_id", "text", "source")))
+    copies = mix_sources(sized, carried=(ROW,), **how).where("copies > 0").select(ROW, "copies")
+    taken = rows.join(copies, ROW)
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

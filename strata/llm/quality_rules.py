@@ -32,7 +32,8 @@ def text_statistics(text: Column) -> list[Column]:
     n = F.greatest(F.length(text), F.lit(1)).cast("double")
     words = F.split(text, " ")
     n_words = F.size(words).cast("double")
-    shares = [F.regexp_count(text, F.lit(kind)) / n for kind in (r"[^\p{L}\p{N}\s.,]", r"\p{Lu}", r"\p{N}", r"\n")]
+    # What is left without a kind of character tells how many there are.
+    shares = [(F.length(text) - F.length(F.regexp_replace(text, kind, ""))) / n for kind in (r"[^\p{L}\p{N}\s.,]", r"\p{Lu}", r"\p{N}", r"\n")]
     return [F.log(n), n / n_words, *shares, F.size(F.array_distinct(words)) / n_words]
 
 
@@ -50,6 +51,14 @@ class RuleEnsemble:
             total = total + F.when(_holds(statistics, rule), weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
+    def text_score(self, text: Column) -> Column:
+        """Chance of label 1 given a text; null counts as empty.
+
+        The statistics are bound once, so that no filter or projection that
+        Spark moves computes them again for each rule.
+        """
+        return F.transform(F.array(F.array(*text_statistics(text))), self.score)[0]
+
 
 def _holds(statistics: Column, rule: tuple[Condition, ...]) -> Column:
     held = F.lit(True)
@@ -94,5 +103,5 @@ def fit_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", most:
 
 
 def with_quality(docs: DataFrame, rules: RuleEnsemble, name: str = "score") -> DataFrame:
-    """Add the score of every whole text; a null text scores as an empty one."""
-    return docs.withColumn("_statistics", F.array(*text_statistics(F.col("text")))).withColumn(name, rules.score(F.col("_statistics"))).drop("_statistics")
+    """Add the score of every whole text; a null text scores as an empty one. A column called ``name`` is replaced."""
+    return docs.withColumn(name, rules.text_score(F.col("text")))

@@ -101,8 +101,9 @@ class ToxicGrammar:
 
 
 def _levels(attacks: np.ndarray) -> np.ndarray:
-    """More clauses of a kind add ever less."""
-    return np.log2(1 + np.asarray(attacks, dtype=np.float64).reshape(-1, KINDS))
+    """Insults, those aimed at someone, threats, those aimed, and denied or quoted ones; more clauses add ever less."""
+    n = np.asarray(attacks, dtype=np.float64).reshape(-1, KINDS)
+    return np.log2(1 + np.column_stack([n[:, 0] + n[:, 1], n[:, 1], n[:, 2] + n[:, 3], n[:, 3], n[:, 4], n[:, 5]]))
 
 
 def _forms(word: str) -> set[str]:
@@ -154,14 +155,21 @@ def chosen_terms(found: dict[str, int]) -> tuple[set[str], set[str]]:
 
 
 def _fit_weights(attacks: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, ...], float]:
-    """Logistic regression by Newton steps, drawn towards a weight of 2 for open attacks and 0 for others."""
+    """Logistic regression by Newton steps, drawn towards a weight of 2 for open attacks and 0 for others.
+
+    Aiming an attack at someone never makes it weigh less.
+    """
     x = np.column_stack([_levels(attacks), np.ones(len(labels))])
-    prior, pull = np.array([2.0, 2.5, 2.0, 2.5, 0.0, 0.0, -2.5]), np.diag([1.0] * KINDS + [0.1])
-    w = prior.copy()
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-x @ w))
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull, x.T @ (p - labels) + pull @ (w - prior))
-    return tuple(w[:KINDS].tolist()), float(w[KINDS])
+    prior, pull = np.array([2.0, 0.5, 2.0, 0.5, 0.0, 0.0, -2.5]), np.array([1.0] * KINDS + [0.1])
+    free = np.ones(KINDS + 1, dtype=bool)
+    while True:
+        w, own = np.where(free, prior, 0.0), x[:, free]
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-x @ w))
+            w[free] -= np.linalg.solve((own * (p * (1 - p))[:, None]).T @ own + np.diag(pull[free]), own.T @ (p - labels) + (pull * (w - prior))[free])
+        if not (w[[1, 3]] < 0).any():
+            return tuple(w[:KINDS].tolist()), float(w[KINDS])
+        free[[1, 3]] &= w[[1, 3]] >= 0
 
 
 def fit_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = SAMPLE) -> ToxicGrammar:
@@ -176,7 +184,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", most:
     terms = written(_terms(sample), "toxic-terms")
     enough = int(np.ceil(np.log(0.01 / max(1, terms.count())) / np.log(share)))
     telling = terms.where((F.col("after") >= enough) & (F.col("toxic") >= 9 * F.col("clean")))
-    words, stems = chosen_terms({r["term"]: r["toxic"] for r in telling.orderBy(F.desc("toxic"), "term").limit(2000).collect()})
+    words, stems = chosen_terms({r["term"]: r["toxic"] for r in telling.select("term", "toxic").collect()})
     grammar = ToxicGrammar(frozenset(words), tuple(sorted(stems)), (0.0,) * KINDS, 0.0)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
