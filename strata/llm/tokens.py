@@ -16,14 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from strata.llm.common import runs
 
 MARK = "\x1f"
 #: Pieces a worker remembers between tasks (about 100 MB); the rest are tokenised anew in each run of texts.
 REMEMBERED = 500_000
-#: Characters of text handled at once.
-AT_ONCE = 4_000_000
+#: Bytes of text handled at once.
+AT_ONCE = 1_000_000
 CUT = re.compile(r"(?<=\S)(?=[ \n])|(?<=[^\W_])(?=[.,])")
 #: A space and letters that every Unicode version lower-cases one by one.
 WORD = re.compile("[ ][A-Za-zÀ-ÖØ-öø-ÿŒœ]+")
@@ -188,9 +189,9 @@ def encoded(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterat
     """For batches of an id and a text: ids of some rows, their token ids closed by ``end_id``, and how many each has."""
     tokenizer = piece_tokenizer(spec)
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        for rows in runs(np.array([len(t or "") for t in texts], dtype=np.int64), AT_ONCE):
-            ids, sizes = tokenizer.encode(texts[rows])
+        # Only a run's texts exist as strings at a time.
+        for rows in runs(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64), AT_ONCE):
+            ids, sizes = tokenizer.encode(batch.column(1)[rows].to_pylist())
             yield batch.column(0)[rows], np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
 
 
