@@ -166,7 +166,7 @@ def test_linked_vectors(spark):
 
 
 def test_linked_vectors_of_large_labels(spark):
-    """Once a label is cut into cells, no link is invented and hardly any is lost."""
+    """Once a label is cut into parts, no link is invented and none is lost."""
     random = np.random.default_rng(8)
     centre = random.standard_normal((300, 64))
     vectors = np.repeat(centre, 5, axis=0) + random.standard_normal((1500, 64)) * random.choice([0.1, 0.25], (1500, 1))
@@ -175,7 +175,7 @@ def test_linked_vectors_of_large_labels(spark):
     table = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
     found = {r["vec_id"]: r["n_links"] for r in linked_vectors(table, tile=20).collect()}
     counts = np.array([found[i] for i in range(1500)])
-    assert (counts <= links.sum(axis=1)).all() and 0.97 * links.sum() <= counts.sum()
+    assert (counts == links.sum(axis=1)).all()
 
 
 def test_targets_are_shared_and_capped():
