@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,3 +86,14 @@ def test_document_stream_keeps_newest_and_quarantines_bad_json(spark, tmp_path):
     got = {r["id"]: (r["event_type"], r["_ts"]) for r in spark.table(table).collect()}
     assert got == {"d1": ("Moved", 20), "d2": ("Moved", 6)}
     assert [r["id"] for r in spark.table(quarantine).collect()] == ["d3"]
+
+
+def test_document_stream_writes_in_proportion_to_its_input(spark, tmp_path):
+    # Made-up event documents for the test.
+    body = '{"EventTypeName": "Moved", "CreatedHumanTime": "2024-01-02T00:00:00Z"}'
+    rows = spark.range(20_000).selectExpr("cast(id as string) AS id", "id AS _ts", f"'{body}' AS body")
+    rows.repartition(10).write.parquet(str(tmp_path / "docs"))
+    table, root = unique_name("docs_t"), tmp_path / "tables"
+    start_document_stream(spark, str(tmp_path / "docs"), table, unique_name("docs_q"), str(tmp_path / "chk"), str(root), buckets=2).awaitTermination()
+    assert spark.table(table).select("id").distinct().count() == spark.table(table).count() == 20_000
+    assert sum(pq.read_metadata(f).num_rows for f in root.rglob("*.parquet")) <= 60_000
